@@ -24,8 +24,7 @@ def read_lines(spark: SparkSession, folder: str, keep_blank: bool = False) -> Da
     name = F.regexp_replace(relative_name(F.col("_metadata.file_path"), folder), _CODEC_SUFFIX, "")
     lines = (
         spark.read.option("recursiveFileLookup", True)
-        .option("lineSep", "\n")
-        .text(folder)
+        .text(folder, lineSep="\n")
         .select(name.alias("feed_file"), F.col("value").alias("line"))
     )
     return lines if keep_blank else lines.filter(~F.col("line").rlike(_BLANK))
