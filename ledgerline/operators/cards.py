@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import documents as D
+from ledgerline.functions.fences import fence
 from ledgerline.schemas import CARD_FLAT_COLUMNS
 
 _DOC = "_doc"
@@ -18,9 +19,14 @@ _REASON = "_reason"
 
 
 def with_document(raw_df: DataFrame) -> DataFrame:
-    """Add the parsed document and its rejection reason (NULL when valid)."""
-    return raw_df.withColumn(_DOC, D.parse_document(F.col("raw"))).withColumn(
-        _REASON, D.rejection_reason(F.col("raw"), F.col(_DOC))
+    """Add the parsed document and its rejection reason (NULL when valid).
+
+    The fence keeps a filter on the reason from re-parsing the document.
+    """
+    return fence(
+        raw_df.withColumn(_DOC, D.parse_document(F.col("raw"))).withColumn(
+            _REASON, D.rejection_reason(F.col("raw"), F.col(_DOC))
+        )
     )
 
 

@@ -20,6 +20,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.fences import fence
+
 # (field, Spark type, maximum length in characters) of the credit table.
 CREDIT_FIELDS = [
     ("txid", "string", 255),
@@ -125,7 +127,11 @@ def _any(flags: list[Column]) -> Column:
 
 
 def _named(flags: dict[str, Column]) -> Column:
-    return F.array_compact(F.array(*[F.when(f, F.lit(n)) for n, f in flags.items()]))
+    """Comma-separated names of the flagged fields."""
+    return F.concat_ws(",", *[F.when(f, F.lit(n)) for n, f in flags.items()])
+
+
+_OBJECT_TEXT = r"^[ \t\r\n]*\{"
 
 
 def parse_feed_lines(lines: DataFrame) -> DataFrame:
@@ -134,35 +140,73 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     ``lines`` has ``feed_file``, ``line_no`` and ``line``; blank lines are
     dropped. The result has the 13 typed fields, ``reason`` (NULL when the
     record is accepted) and ``fields`` (the offending fields).
+
+    The work is laid out as successive projections so that every field is
+    read from the document once and every check is computed once: the line
+    is parsed, then each field's value and text are extracted, then converted,
+    then judged.
     """
-    doc = F.try_parse_json(F.col("line"))
-    staged = lines.filter(~is_blank(F.col("line"))).withColumn("_doc", doc)
-    d = F.col("_doc")
-    raw_values = {n: F.variant_get(d, f"$.{n}", "variant") for n in CREDIT_COLUMNS}
-    texts = {n: F.variant_get(d, f"$.{n}", "string") for n in CREDIT_COLUMNS if n != "customer"}
-    values, bad = convert_fields(texts, raw_values["customer"])
     required = [n for n in CREDIT_COLUMNS if n not in NULLABLE_FIELDS]
-    missing = {n: raw_values[n].isNull() for n in required}
-    nulls = {n: F.is_variant_null(raw_values[n]) for n in required}
-    reason = (
-        F.when(d.isNull() | ~_is_object(d), F.lit(NOT_JSON))
-        .when(_any(list(missing.values())), F.lit(MISSING_KEY))
-        .when(_any(list(nulls.values())), F.lit(NULL_VALUE))
-        .when(_any(list(bad.values())), F.lit(BAD_VALUE))
+    parsed = lines.filter(~is_blank(F.col("line"))).select(
+        "feed_file",
+        "line_no",
+        "line",
+        F.try_parse_json(F.col("line")).alias("_doc"),
     )
-    fields = (
-        F.when(d.isNull() | ~_is_object(d), F.array().cast("array<string>"))
-        .when(_any(list(missing.values())), _named(missing))
-        .when(_any(list(nulls.values())), _named(nulls))
-        .otherwise(_named(bad))
+    d = F.col("_doc")
+    is_record = d.isNotNull() & F.col("line").rlike(_OBJECT_TEXT)
+    extracted = parsed.select(
+        "feed_file",
+        "line_no",
+        "line",
+        is_record.alias("_is_record"),
+        *[F.variant_get(d, f"$.{n}", "variant").alias(f"_v_{n}") for n in CREDIT_COLUMNS],
+        *[F.variant_get(d, f"$.{n}", "string").alias(f"_t_{n}") for n in CREDIT_COLUMNS if n != "customer"],
     )
-    return staged.select(
+    texts = {n: F.col(f"_t_{n}") for n in CREDIT_COLUMNS if n != "customer"}
+    customer = F.col("_v_customer")
+    values, bad = convert_fields(texts, customer)
+    converted = extracted.select(
         "feed_file",
         "line_no",
+        "line",
+        "_is_record",
         *[values[n].alias(n) for n in CREDIT_COLUMNS],
-        reason.alias("reason"),
-        fields.alias("fields"),
-        F.col("line"),
+        *[F.coalesce(bad[n], F.lit(False)).alias(f"_bad_{n}") for n in CREDIT_COLUMNS],
+        *[F.col(f"_v_{n}").isNull().alias(f"_missing_{n}") for n in required],
+        *[F.coalesce(F.is_variant_null(F.col(f"_v_{n}")), F.lit(False)).alias(f"_null_{n}") for n in required],
+    )
+    missing = {n: F.col(f"_missing_{n}") for n in required}
+    nulls = {n: F.col(f"_null_{n}") for n in required}
+    bads = {n: F.col(f"_bad_{n}") for n in CREDIT_COLUMNS}
+    flags = converted.select(
+        "*",
+        _any(list(missing.values())).alias("_any_missing"),
+        _any(list(nulls.values())).alias("_any_null"),
+        _any(list(bads.values())).alias("_any_bad"),
+    )
+    not_record = ~F.col("_is_record")
+    reason = (
+        F.when(not_record, F.lit(NOT_JSON))
+        .when(F.col("_any_missing"), F.lit(MISSING_KEY))
+        .when(F.col("_any_null"), F.lit(NULL_VALUE))
+        .when(F.col("_any_bad"), F.lit(BAD_VALUE))
+    )
+    fields = (
+        F.when(not_record, F.lit(""))
+        .when(F.col("_any_missing"), _named(missing))
+        .when(F.col("_any_null"), _named(nulls))
+        .otherwise(_named(bads))
+    )
+    return fence(
+        flags.select(
+            "feed_file",
+            "line_no",
+            *CREDIT_COLUMNS,
+            reason.alias("reason"),
+            fields.alias("fields"),
+            "line",
+        )
     )
 
 
@@ -247,11 +291,13 @@ def judge_transit(staged: DataFrame, names: dict[str, str] | None = None, keep:
     nulls["customer"] = customer_value.isNull()
     reason = F.when(_any(list(nulls.values())), F.lit(NULL_VALUE)).when(_any(list(bad.values())), F.lit(BAD_VALUE))
     fields = F.when(_any(list(nulls.values())), _named(nulls)).otherwise(_named(bad))
-    return staged.select(
-        *[values[n].alias(n) for n in CREDIT_COLUMNS],
-        *keep,
-        reason.alias("reason"),
-        fields.alias("fields"),
+    return fence(
+        staged.select(
+            *[values[n].alias(n) for n in CREDIT_COLUMNS],
+            *keep,
+            reason.alias("reason"),
+            fields.alias("fields"),
+        )
     )
 
 

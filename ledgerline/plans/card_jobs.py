@@ -17,7 +17,7 @@ from ledgerline.operators import activity, cards, merge, privacy, quality
 from ledgerline.schemas import CARD_TXN_COLUMNS
 from ledgerline.session import new_workspace, prepare
 from ledgerline.sources import card_files
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_spread, read_table
 from ledgerline.streaming import jobs as streams
 
 # The run time that the dated card jobs use by default.
@@ -25,7 +25,7 @@ AS_OF = datetime(2027, 1, 16, 0, 0, 0)
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(prepare(spark), data_dir, "card_raw")
+    return read_spread(prepare(spark), data_dir, "card_raw")
 
 
 def _txn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,7 +248,7 @@ def txn_insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_file_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the card drop files into the raw table, recording rejected files and elements."""
-    files = read_table(prepare(spark), data_dir, "card_drops")
+    files = read_spread(prepare(spark), data_dir, "card_drops")
     ws = new_workspace(spark, "landing")
     loaded, rejects = card_files.land_files(files, _now())
     loaded.write.parquet(f"{ws}/card_raw")
@@ -276,7 +276,7 @@ def card_land_refine_chain(spark: SparkSession, data_dir: str) -> DataFrame:
         log.append((name, started, _now(), "SUCCEEDED", rows))
 
     t0 = _now()
-    loaded, rejects = card_files.land_files(read_table(prepare(spark), data_dir, "card_drops"), t0)
+    loaded, rejects = card_files.land_files(read_spread(prepare(spark), data_dir, "card_drops"), t0)
     loaded.select("source_file", "raw", "ingested_at").write.parquet(f"{ws}/card_raw_landed")
     rejects.write.parquet(f"{ws}/card_rejects")
     landed = spark.read.parquet(f"{ws}/card_raw_landed")

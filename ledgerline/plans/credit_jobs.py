@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from ledgerline.operators import credit
 from ledgerline.session import new_workspace, prepare
 from ledgerline.sources.staging import StagingArea
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_spread, read_table
 from ledgerline.streaming import jobs as streams
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(prepare(spark), data_dir, "credit_feed")
+    return read_spread(prepare(spark), data_dir, "credit_feed")
 
 
 def _transit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,9 +92,13 @@ def land_card_files_stream(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        loaded, rejects = land_files(batch, F.lit(now).cast("timestamp"))
-        _write_batch(loaded, raw_dir, batch_id)
-        _write_batch(rejects, rejects_dir, batch_id)
+        files = batch.persist()
+        try:
+            loaded, rejects = land_files(files, F.lit(now).cast("timestamp"))
+            _write_batch(loaded, raw_dir, batch_id)
+            _write_batch(rejects, rejects_dir, batch_id)
+        finally:
+            files.unpersist()
 
     return _run(
         files.writeStream.foreachBatch(load)

@@ -174,7 +174,7 @@ def test_staged_batches_load_by_exact_name_and_purge(spark, scratch):
     folder2 = staging.stage(bad)
     credit_jobs.load_staged(spark, staging, folder2, f"{scratch}/t", f"{scratch}/q", keep=())
     rejects = spark.read.parquet(f"{scratch}/q").collect()
-    assert [(r.reason, list(r.fields)) for r in rejects] == [("null_value", ["txid"])]
+    assert [(r.reason, r.fields) for r in rejects] == [("null_value", "txid")]
     with pytest.raises(ValueError):
         staging.purge([f"{scratch}/elsewhere.parquet"])
 
