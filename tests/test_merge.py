@@ -146,3 +146,19 @@ def test_stream_append_and_restart(spark, scratch):
     flat = brute.flatten(raw_triples("odd"))
     want = Counter((f[3], f[4], f[5], f[6], f[7], f[8], f[9], f[10], f[0]) for f in flat)
     assert got == want
+
+
+def test_land_refine_chain(spark, odd):
+    import json as _json
+
+    drops = pq.read_table(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "card_drops.parquet")).to_pylist()
+    loaded, _ = brute.land([(r["file_name"], r["body"]) for r in drops])
+    raw = raw_triples("odd")
+    txn = table("odd", "card_txn")
+    present = {t["transaction_id"] for t in txn if t["transaction_id"] is not None}
+    landed_docs = [(n, _json.dumps(e, default=str), None) for n, _, e in loaded]
+    flat = brute.flatten(raw) + brute.flatten([(n, d, datetime(2027, 1, 1)) for n, d, _ in landed_docs])
+    inserted = sum(1 for f in flat if f[3] is None or f[3] not in present)
+    row = card_jobs.card_land_refine_chain(spark, odd).collect()[0]
+    assert row.staging_rows == len(raw) + len(loaded)
+    assert row.analytical_rows == len(txn) + inserted
