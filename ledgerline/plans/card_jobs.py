@@ -36,6 +36,13 @@ def _now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back: later uses scan typed Parquet
+    instead of re-parsing, and the lineage ends here."""
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # Raw documents.
 
 
@@ -230,7 +237,8 @@ def card_retention_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def txn_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the flattened raw table into the curated table; write and return the new version."""
     ws = new_workspace(spark, "upsert")
-    merged = merge.upsert(_txn(spark, data_dir), cards.flatten(_raw(spark, data_dir)), AS_OF)
+    flat = _written(spark, cards.flatten(_raw(spark, data_dir)), f"{ws}/card_flat")
+    merged = merge.upsert(_txn(spark, data_dir), flat, AS_OF)
     merged.write.parquet(f"{ws}/card_txn")
     return spark.read.parquet(f"{ws}/card_txn")
 
@@ -239,7 +247,8 @@ def txn_insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append flat rows whose id is NULL or new to the curated table; return the table."""
     ws = new_workspace(spark, "insert-missing")
     txn = _txn(spark, data_dir)
-    merge.inserts_for_missing(txn, cards.flatten(_raw(spark, data_dir)), AS_OF).write.parquet(f"{ws}/inserted")
+    flat = _written(spark, cards.flatten(_raw(spark, data_dir)), f"{ws}/card_flat")
+    merge.inserts_for_missing(txn, flat, AS_OF).write.parquet(f"{ws}/inserted")
     return txn.select(*CARD_TXN_COLUMNS).unionByName(spark.read.parquet(f"{ws}/inserted"))
 
 
@@ -283,14 +292,15 @@ def card_land_refine_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     step("land", t0, landed.count())
 
     raw_after = _raw(spark, data_dir).select("source_file", "raw", "ingested_at").unionByName(landed)
+    flat = _written(spark, cards.flatten(raw_after), f"{ws}/card_flat")
     txn = _txn(spark, data_dir)
     t1 = _now()
-    merge.inserts_for_missing(txn, cards.flatten(raw_after), t1).write.parquet(f"{ws}/card_txn_inserted")
+    merge.inserts_for_missing(txn, flat, t1).write.parquet(f"{ws}/card_txn_inserted")
     inserted = spark.read.parquet(f"{ws}/card_txn_inserted")
     step("insert_missing", t1, inserted.count())
 
     t2 = _now()
-    rekeyed = cards.rekey(cards.flatten(raw_after), limit=0).withColumn("loaded_at", F.lit(t2).cast("timestamp"))
+    rekeyed = cards.rekey(flat, limit=0).withColumn("loaded_at", F.lit(t2).cast("timestamp"))
     rekeyed.write.parquet(f"{ws}/card_txn_rekeyed")
     rekeyed_rows = spark.read.parquet(f"{ws}/card_txn_rekeyed")
     step("rekey", t2, rekeyed_rows.count())

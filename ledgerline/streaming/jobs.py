@@ -26,6 +26,7 @@ from ledgerline.operators.quality import bad_card, invalid_amount, invalid_curre
 from ledgerline.schemas import CARD_RAW, CARD_TXN_COLUMNS
 from ledgerline.sources.card_files import land_files, relative_name
 from ledgerline.sources.staging import _fs_path, list_children, path_exists
+from ledgerline.sources.tables import spread
 
 BATCH = "batch"
 _VERSION = re.compile(r"^v=(\d+)$")
@@ -92,7 +93,7 @@ def land_card_files_stream(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        files = batch.persist()
+        files = spread(batch).persist()
         try:
             loaded, rejects = land_files(files, F.lit(now).cast("timestamp"))
             _write_batch(loaded, raw_dir, batch_id)
@@ -176,8 +177,12 @@ def upsert_changes_stream(
         before = [v for v in _versions(spark, table_dir) if v < batch_id]
         base = spark.read.parquet(f"{table_dir}/v={before[-1]}") if before else initial
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        merged = merge.upsert(base, cards.flatten(batch), now, insert_source="earliest", keep_state=True)
-        merged.write.mode("overwrite").parquet(f"{table_dir}/v={batch_id}")
+        flat = cards.flatten(spread(batch)).persist()
+        try:
+            merged = merge.upsert(base, flat, now, insert_source="earliest", keep_state=True)
+            merged.write.mode("overwrite").parquet(f"{table_dir}/v={batch_id}")
+        finally:
+            flat.unpersist()
         written.add(batch_id)
         for v in [v for v in before[:-1] if v in written]:
             fs, p = _fs_path(spark, f"{table_dir}/v={v}")
