@@ -331,6 +331,14 @@ def card_change_append(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw card table as a change feed: existing rows included, each tagged with its action."""
+    prepare(spark)
+    ws = new_workspace(spark, "changes")
+    streams.capture_changes_stream(spark, f"{data_dir}/card_raw.parquet", f"{ws}/changes", f"{ws}/_checkpoint")
+    return spark.read.parquet(f"{ws}/changes")
+
+
 def card_change_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw change stream into the curated table by transaction id."""
     prepare(spark)

@@ -74,6 +74,22 @@ def credit_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("feed_file", "line_no", *credit.CREDIT_COLUMNS)
 
 
+def parquet_batch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the credit feed into staged Parquet batches of at most 10,000 rows; list the files.
+
+    Each writing task caps its files at the batch size, and its remainder is a
+    smaller file of its own. Returns one row per staged file with its row count.
+    """
+    ws = new_workspace(spark, "batch-sink")
+    staging = StagingArea(spark, f"{ws}/stage")
+    folder = staging.stage(credit.feed_as_staged_texts(_feed(spark, data_dir)), max_rows=10_000)
+    return (
+        spark.read.parquet(folder)
+        .groupBy(F.col("_metadata.file_path").alias("file_name"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+
+
 def credit_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return credit.reject_summary(credit.parse_feed_lines(_feed(spark, data_dir)))
 

@@ -117,6 +117,33 @@ def curated_rows(flat: DataFrame, loaded_at) -> DataFrame:
     return flat.select(*[c for c in CARD_TXN_COLUMNS if c != "loaded_at"], loaded_at.alias("loaded_at"))
 
 
+INSERT_ACTION = "INSERT"
+
+
+def change_feed(spark: SparkSession, raw_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The raw table as a change feed: every valid row flattened, existing rows first, tagged INSERT.
+
+    The raw table is only ever appended to, so every change is an insert.
+    """
+    raw = read_stream(spark, raw_path, CARD_RAW, max_files_per_trigger)
+    return cards.flatten(raw).withColumn("change_action", F.lit(INSERT_ACTION))
+
+
+def capture_changes_stream(
+    spark: SparkSession, raw_path: str, out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Write the change feed to ``out_dir`` with the exactly-once file sink."""
+    return _run(
+        change_feed(spark, raw_path, max_files_per_trigger)
+        .writeStream.format("parquet")
+        .option("path", out_dir)
+        .option("checkpointLocation", checkpoint_dir)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def append_changes_stream(
     spark: SparkSession, raw_path: str, out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
@@ -125,8 +152,8 @@ def append_changes_stream(
     The file sink commits each batch's files in its own log, so a restart
     appends nothing twice.
     """
-    raw = read_stream(spark, raw_path, CARD_RAW, max_files_per_trigger)
-    rows = curated_rows(cards.flatten(raw), F.current_timestamp())
+    feed = change_feed(spark, raw_path, max_files_per_trigger)
+    rows = curated_rows(feed.filter(F.col("change_action") == INSERT_ACTION), F.current_timestamp())
     return _run(
         rows.writeStream.format("parquet")
         .option("path", out_dir)

@@ -162,3 +162,19 @@ def test_land_refine_chain(spark, odd):
     row = card_jobs.card_land_refine_chain(spark, odd).collect()[0]
     assert row.staging_rows == len(raw) + len(loaded)
     assert row.analytical_rows == len(txn) + inserted
+
+
+def test_change_feed_tags_every_valid_row(spark, odd):
+    rows = card_jobs.stream_changes(spark, odd).collect()
+    assert {r.change_action for r in rows} == {"INSERT"}
+    assert len(rows) == len(brute.flatten(raw_triples("odd")))
+
+
+def test_parquet_batch_sink_caps_files(spark, sf01):
+    from ledgerline.plans import credit_jobs
+
+    files = credit_jobs.parquet_batch_sink(spark, sf01).collect()
+    lines = [r for r in table("sf0.01", "credit_feed")]
+    objects = [r for r in lines if brute.reason(r["line"]) in (None, "repeated_key")]
+    assert all(f.rows <= 10_000 for f in files)
+    assert sum(f.rows for f in files) == len(objects)
