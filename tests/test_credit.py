@@ -233,3 +233,58 @@ def test_ndjson_sink_round_trip(spark, odd):
     )
     got = Counter(key(rec) for rec in lines)
     assert got == want
+
+
+def _customer(text):
+    try:
+        v = json.loads(text) if text is not None else None
+    except ValueError:
+        return None
+    return v if isinstance(v, dict) else None
+
+
+def test_customer_segments_match(spark, odd):
+    transit = pq.read_table(os.path.join(odd, "credit_transit.parquet")).to_pylist()
+    as_of = date(2027, 1, 16)
+    want = {}
+    for t in transit:
+        c = _customer(t["CUSTOMER"]) or {}
+        emp = c.get("employment_status")
+        emp = None if emp is None else (emp if isinstance(emp, str) else json.dumps(emp))
+        inc = c.get("annual_income")
+        try:
+            inc = float(inc) if inc is not None and not isinstance(inc, bool) else None
+        except (TypeError, ValueError):
+            inc = None
+        ib = None if inc is None else "<25k" if inc < 25000 else "25k-50k" if inc < 50000 else "50k-100k" if inc < 100000 else "100k-150k" if inc < 150000 else "150k+"
+        try:
+            dob = date.fromisoformat(c.get("dob")) if isinstance(c.get("dob"), str) else None
+        except ValueError:
+            dob = None
+        if dob is None:
+            ab = None
+        else:
+            age = as_of.year - dob.year - ((as_of.month, as_of.day) < (dob.month, dob.day))
+            ab = "<18" if age < 18 else "18-24" if age < 25 else "25-34" if age < 35 else "35-44" if age < 45 else "45-54" if age < 55 else "55-64" if age < 65 else "65+"
+        e = want.setdefault((emp, ib, ab), [0, 0.0, 0])
+        e[0] += 1
+        if t["LOAN_AMOUNT"] is not None:
+            e[1] += t["LOAN_AMOUNT"]
+            e[2] += 1
+    got = {(r.employment_status, r.income_band, r.age_band): (r.loans, r.mean_amount) for r in credit_jobs.customer_segments(spark, odd).collect()}
+    assert set(got) == set(want)
+    for k, (n, s, c) in want.items():
+        assert got[k][0] == n
+        assert (got[k][1] is None) if c == 0 else abs(got[k][1] - s / c) <= 1e-9 * max(1.0, abs(s / c))
+
+
+def test_standing_credit_load_is_lenient(spark, odd):
+    transit = pq.read_table(os.path.join(odd, "credit_transit.parquet")).to_pylist()
+    got = credit_jobs.credit_stream_autoload(spark, odd).collect()
+    assert len(got) == len(transit)
+    by_batch = Counter(r.batch_file for r in got)
+    assert by_batch == Counter(t["batch_file"] for t in transit)
+    rate_ok = sum(1 for t in transit if t["INTEREST_RATE"] is not None and abs(t["INTEREST_RATE"]) < 999.995)
+    assert sum(1 for r in got if r.interest_rate is not None) == rate_ok
+    cust_ok = sum(1 for t in transit if _customer(t["CUSTOMER"]) is not None)
+    assert sum(1 for r in got if r.customer is not None) == cust_ok
