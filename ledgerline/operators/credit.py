@@ -1,4 +1,4 @@
-"""Consumer-credit records: the table contract, loads and portfolio analytics.
+"""Consumer-credit records: the table rules, loads and portfolio analytics.
 
 A credit record has 13 fields. Every load path (NDJSON lines, staged Parquet
 batches, the standing load) reduces a record to the text of each field and

@@ -79,6 +79,7 @@ def test_insert_missing(spark, odd):
 
 
 def test_upsert_rules_on_made_up_rows(spark):
+    # Made-up curated rows and documents for the test.
     txn = spark.createDataFrame(
         [(1, "PURCHASE", Decimal(10), "USD", datetime(2026, 1, 2), True, "111", 5, "old.json", datetime(2026, 1, 3)),
          (None, "PURCHASE", Decimal(11), "USD", None, True, "222", 5, "old.json", datetime(2026, 1, 3))],

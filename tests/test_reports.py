@@ -72,6 +72,7 @@ def test_hourly_run_equals_single_metrics(spark, sf01):
 
 
 def test_bad_card_pattern(spark):
+    # Made-up card numbers for the test.
     df = spark.createDataFrame([("12",), ("1a",), ("12\n",), (None,), ("",)], "card_number string")
     bad = sorted(r.card_number for r in df.filter(quality.bad_card(df.card_number)).collect())
     assert bad == ["", "12\n", "1a"]
@@ -84,6 +85,7 @@ def test_invalid_amounts_rounded(spark):
 
 
 def test_masks(spark):
+    # Made-up card numbers for the test.
     df = spark.createDataFrame([("4000123412345678",), (None,), ("12",), ("ÄÖÜ1234567",)], "card_number string")
     analyst = [r.m for r in df.select(privacy.card_mask(df.card_number, "ANALYST_ROLE").alias("m")).collect()]
     assert analyst == ["400012******5678", None, "12******12", "ÄÖÜ123******4567"]
@@ -116,6 +118,7 @@ def test_raw_retention_keeps_unreadable(spark):
 def test_pseudonymize_keeps_null(spark):
     import hashlib
 
+    # A made-up card number for the test.
     df = spark.createDataFrame([("4000 1234",), (None,)], "card_number string")
     got = [r.card_number for r in privacy.pseudonymize(df).collect()]
     assert got == [hashlib.sha256(b"4000 1234").hexdigest(), None]
