@@ -51,7 +51,7 @@ def load_staged(
         judged.filter(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_dir)
     finally:
         spark.conf.set("spark.sql.caseSensitive", previous)
-    staging.purge(staging.files_of(folder))
+    staging.purge(folder)
     return spark.read.parquet(table_dir)
 
 

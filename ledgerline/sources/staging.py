@@ -36,13 +36,17 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 class StagingArea:
-    """A folder of staged batches written by this process, and their purge."""
+    """Folders of staged batches written by this process, and their purge.
+
+    Every :meth:`stage` call writes into a fresh folder, so purging a batch
+    removes that folder whole: nothing is listed file by file, and nothing
+    this area did not create can be removed.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._written: set[str] = set()
-        self._by_folder: dict[str, list[str]] = {}
+        self._folders: list[str] = []
 
     def stage(self, df: DataFrame, max_rows: int = 10_000, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as Parquet files of at most ``max_rows`` rows; return the batch folder."""
@@ -55,33 +59,19 @@ class StagingArea:
         )
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        self._folders.append(folder)
         writer.parquet(folder)
-        files = list(self.spark.read.parquet(folder).inputFiles())
-        self._by_folder[folder] = files
-        self._written.update(files)
         return folder
 
-    def files_of(self, folder: str) -> list[str]:
-        """The files written into one batch folder by :meth:`stage`."""
-        return sorted(f for f in self._by_folder.get(folder, []) if f in self._written)
-
     @property
-    def files(self) -> list[str]:
-        return sorted(self._written)
-
-    def purge(self, files: list[str] | None = None) -> int:
-        """Delete staged files written by this area (all of them by default); return the count.
-
-        Files that this area did not write are refused.
-        """
-        targets = self.files if files is None else list(files)
-        foreign = [f for f in targets if f not in self._written]
-        if foreign:
-            raise ValueError(f"refusing to purge {len(foreign)} files this staging area did not write")
-        removed = 0
-        for f in targets:
-            fs, p = _fs_path(self.spark, f)
-            if fs.delete(p, False):
-                removed += 1
-            self._written.discard(f)
+    def folders(self) -> list[str]:
+        return list(self._folders)
+
+    def purge(self, folder: str) -> bool:
+        """Delete one batch folder written by this area; refuse any other path."""
+        if folder not in self._folders:
+            raise ValueError(f"refusing to purge {folder}: this staging area did not write it")
+        fs, p = _fs_path(self.spark, folder)
+        removed = bool(fs.delete(p, True))
+        self._folders.remove(folder)
         return removed

@@ -14,7 +14,7 @@ import pytest
 from ledgerline.operators import credit
 from ledgerline.plans import credit_jobs
 from ledgerline.sources import ndjson
-from ledgerline.sources.staging import StagingArea
+from ledgerline.sources.staging import StagingArea, path_exists
 
 FIELDS = credit.CREDIT_FIELDS
 PRECISION = {"decimal(18,2)": 16, "decimal(5,2)": 3, "decimal(10,2)": 8}
@@ -170,13 +170,13 @@ def test_staged_batches_load_by_exact_name_and_purge(spark, scratch):
     folder = staging.stage(good.unionByName(good))
     loaded = credit_jobs.load_staged(spark, staging, folder, f"{scratch}/t", f"{scratch}/q", keep=()).collect()
     assert len(loaded) == 2 and loaded[0].loan_amount == Decimal("1234.51") and loaded[0].last_payment_date is None
-    assert staging.files_of(folder) == []
+    assert not path_exists(spark, folder)
     folder2 = staging.stage(bad)
     credit_jobs.load_staged(spark, staging, folder2, f"{scratch}/t", f"{scratch}/q", keep=())
     rejects = spark.read.parquet(f"{scratch}/q").collect()
     assert [(r.reason, r.fields) for r in rejects] == [("null_value", "txid")]
     with pytest.raises(ValueError):
-        staging.purge([f"{scratch}/elsewhere.parquet"])
+        staging.purge(f"{scratch}/elsewhere")
 
 
 def test_transit_rules(spark):
