@@ -259,10 +259,8 @@ def card_file_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the card drop files into the raw table, recording rejected files and elements."""
     files = read_spread(prepare(spark), data_dir, "card_drops")
     ws = new_workspace(spark, "landing")
-    loaded, rejects = card_files.land_files(files, _now())
-    loaded.write.parquet(f"{ws}/card_raw")
-    rejects.write.parquet(f"{ws}/card_rejects")
-    return spark.read.parquet(f"{ws}/card_raw")
+    loaded, _ = card_files.write_landing(files, _now(), f"{ws}/landed")
+    return loaded
 
 
 def json_array_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,10 +283,8 @@ def card_land_refine_chain(spark: SparkSession, data_dir: str) -> DataFrame:
         log.append((name, started, _now(), "SUCCEEDED", rows))
 
     t0 = _now()
-    loaded, rejects = card_files.land_files(read_spread(prepare(spark), data_dir, "card_drops"), t0)
-    loaded.select("source_file", "raw", "ingested_at").write.parquet(f"{ws}/card_raw_landed")
-    rejects.write.parquet(f"{ws}/card_rejects")
-    landed = spark.read.parquet(f"{ws}/card_raw_landed")
+    loaded, _ = card_files.write_landing(read_spread(prepare(spark), data_dir, "card_drops"), t0, f"{ws}/landed")
+    landed = loaded.select("source_file", "raw", "ingested_at")
     step("land", t0, landed.count())
 
     raw_after = _raw(spark, data_dir).select("source_file", "raw", "ingested_at").unionByName(landed)

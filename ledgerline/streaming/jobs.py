@@ -23,8 +23,8 @@ from ledgerline.operators import cards, merge
 from ledgerline.operators.activity import mean_whole_units
 from ledgerline.operators.credit import lenient_transit
 from ledgerline.operators.quality import bad_card, invalid_amount, invalid_currency
-from ledgerline.schemas import CARD_RAW, CARD_TXN_COLUMNS
-from ledgerline.sources.card_files import land_files, relative_name
+from ledgerline.schemas import CARD_LANDED, CARD_RAW, CARD_TXN_COLUMNS
+from ledgerline.sources.card_files import LOADED, REJECTED, landed_elements, relative_name
 from ledgerline.sources.staging import _fs_path, list_children, path_exists
 from ledgerline.sources.tables import spread
 
@@ -73,8 +73,7 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 def land_card_files_stream(
     spark: SparkSession,
     landing_dir: str,
-    raw_dir: str,
-    rejects_dir: str,
+    out_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
@@ -82,7 +81,8 @@ def land_card_files_stream(
 
     Runs until the files present at start are loaded (``availableNow``); run it
     again, or on a schedule, to pick up later files. Every batch gets its own
-    load time.
+    load time and is written once to ``out_dir/batch=<id>``, partitioned by
+    outcome; :func:`landed_documents` and :func:`landing_rejects` read it.
     """
     reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
     if max_files_per_trigger:
@@ -93,13 +93,8 @@ def land_card_files_stream(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        files = spread(batch).persist()
-        try:
-            loaded, rejects = land_files(files, F.lit(now).cast("timestamp"))
-            _write_batch(loaded, raw_dir, batch_id)
-            _write_batch(rejects, rejects_dir, batch_id)
-        finally:
-            files.unpersist()
+        elements = landed_elements(spread(batch), F.lit(now).cast("timestamp"))
+        elements.write.mode("overwrite").partitionBy("outcome").parquet(f"{out_dir}/{BATCH}={batch_id}")
 
     return _run(
         files.writeStream.foreachBatch(load)
@@ -109,6 +104,27 @@ def land_card_files_stream(
     )
 
 
+def _landed(spark: SparkSession, out_dir: str, outcome: str, cols: list[str]) -> DataFrame | None:
+    df = read_batches(spark, out_dir)
+    if df is None or "outcome" not in df.columns:
+        return None
+    return df.filter(F.col("outcome") == outcome).select(*cols)
+
+
+def landed_documents(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Documents loaded by :func:`land_card_files_stream`: source_file, pos, raw, ingested_at."""
+    df = _landed(spark, out_dir, LOADED, ["source_file", "pos", "raw", "ingested_at"])
+    return df if df is not None else spark.createDataFrame([], CARD_LANDED)
+
+
+def landing_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Files and elements rejected by :func:`land_card_files_stream`, with their reason."""
+    df = _landed(spark, out_dir, REJECTED, ["source_file", "pos", "reason", "ingested_at"])
+    return df if df is not None else spark.createDataFrame(
+        [], "source_file string, pos bigint, reason string, ingested_at timestamp"
+    )
+
+
 # Change consumers over the raw card table.
 
 

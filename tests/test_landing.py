@@ -126,14 +126,21 @@ def test_array_sink_remainder(spark, scratch):
 
 def test_standing_load_takes_each_file_once(spark, scratch):
     rows = sorted(drops("odd"), key=lambda r: (r["landed_at"], r["file_name"]))
-    land, raw, rej, ck = (f"{scratch}/{n}" for n in ("landing", "raw", "rejects", "ck"))
+    land, raw, ck = (f"{scratch}/{n}" for n in ("landing", "raw", "ck"))
     write_files(land, rows[:5])
-    streams.land_card_files_stream(spark, land, raw, rej, ck, max_files_per_trigger=2)
-    first = streams.read_batches(spark, raw).count()
-    streams.land_card_files_stream(spark, land, raw, rej, ck)
-    assert streams.read_batches(spark, raw).count() == first
+    streams.land_card_files_stream(spark, land, raw, ck, max_files_per_trigger=2)
+    first = streams.landed_documents(spark, raw).count()
+    streams.land_card_files_stream(spark, land, raw, ck)
+    assert streams.landed_documents(spark, raw).count() == first
     write_files(land, rows[5:])
-    streams.land_card_files_stream(spark, land, raw, rej, ck, max_files_per_trigger=3)
-    got = streams.read_batches(spark, raw).collect()
+    streams.land_card_files_stream(spark, land, raw, ck, max_files_per_trigger=3)
+    got = streams.landed_documents(spark, raw).collect()
     loaded, _ = brute.land([(r["file_name"], r["body"]) for r in rows])
     assert Counter((r.source_file, r.pos) for r in got) == Counter((n, p) for n, p, _ in loaded)
+
+
+def test_landing_with_nothing_loaded(spark, scratch):
+    # Made-up files that are all rejected.
+    df = spark.createDataFrame([("a.json.gz", "[1,2]"), ("b.json.gz", "[")], "file_name string, body string")
+    loaded, rejects = card_files.write_landing(df, datetime(2027, 1, 16), f"{scratch}/landed")
+    assert loaded.count() == 0 and rejects.count() == 3
