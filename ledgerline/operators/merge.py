@@ -13,7 +13,7 @@ Plan shape, chosen for very large targets with hot keys:
   split a target partition that holds a hot id.
 * Rows with a NULL id never match; they are routed around the join instead of
   piling into one NULL-key partition.
-* New ids are found with an anti join against the target's distinct ids.
+* New ids are the winners with no match among the target's distinct ids.
 """
 
 from __future__ import annotations
@@ -125,8 +125,11 @@ def upsert(
     cols[FIRST] = F.when(earlier_first, F.col(FIRST)).otherwise(F.col(f"{FIRST}_t"))
     updated = joined.select(F.col(ID), *[v.alias(k) for k, v in cols.items()])
 
-    target_ids = keyed.select(ID).distinct()
-    new_ids = w.join(target_ids, ID, "left_anti")
+    # A left join with a presence flag, not an anti join: an anti join would be
+    # pushed beneath the winners' aggregate and compute it a second time, while
+    # this shape reuses the winners' shuffle.
+    target_ids = keyed.select(ID).distinct().withColumn("_present", F.lit(True))
+    new_ids = w.join(target_ids, ID, "left").filter(F.col("_present").isNull())
     source = F.col(f"{_W}.source_file") if insert_source == "winner" else F.col(f"{FIRST}.source_file")
     inserted = new_ids.select(
         F.col(ID),
