@@ -69,13 +69,17 @@ def winners(flat: DataFrame) -> DataFrame:
     )
 
 
+# Types of the hidden state columns.
+WIN_TYPE = "struct<ingested_at:timestamp,transaction_ts:timestamp,source_file:string,element:bigint>"
+FIRST_TYPE = f"struct<k:{WIN_TYPE},source_file:string>"
+
+
 def _with_state(target: DataFrame) -> DataFrame:
     out = target
-    win_type = "struct<ingested_at:timestamp,transaction_ts:timestamp,source_file:string,element:bigint>"
     if WIN_KEY not in target.columns:
-        out = out.withColumn(WIN_KEY, F.lit(None).cast(win_type))
+        out = out.withColumn(WIN_KEY, F.lit(None).cast(WIN_TYPE))
     if FIRST not in target.columns:
-        out = out.withColumn(FIRST, F.lit(None).cast(f"struct<k:{win_type},source_file:string>"))
+        out = out.withColumn(FIRST, F.lit(None).cast(FIRST_TYPE))
     return out
 
 

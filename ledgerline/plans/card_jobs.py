@@ -341,7 +341,7 @@ def card_change_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = new_workspace(spark, "change-upsert")
     initial = _txn(spark, data_dir)
     streams.upsert_changes_stream(spark, f"{data_dir}/card_raw.parquet", initial, f"{ws}/card_txn", f"{ws}/_checkpoint")
-    return streams.curated_from_versions(spark, f"{ws}/card_txn", initial)
+    return streams.curated_table(spark, f"{ws}/card_txn")
 
 
 def stream_approval_summary(spark: SparkSession, data_dir: str) -> DataFrame:

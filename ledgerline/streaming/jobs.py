@@ -11,7 +11,7 @@ late row is processed like any other.
 
 from __future__ import annotations
 
-import re
+import hashlib
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +24,12 @@ from ledgerline.operators.activity import mean_whole_units
 from ledgerline.operators.credit import lenient_transit
 from ledgerline.operators.quality import bad_card, invalid_amount, invalid_currency
 from ledgerline.schemas import CARD_LANDED, CARD_RAW, CARD_TXN_COLUMNS
+from ledgerline.schemas import CARD_TXN as CARD_TXN_SCHEMA
 from ledgerline.sources.card_files import LOADED, REJECTED, landed_elements, relative_name
 from ledgerline.sources.staging import _fs_path, list_children, path_exists
 from ledgerline.sources.tables import spread
 
 BATCH = "batch"
-_VERSION = re.compile(r"^v=(\d+)$")
 
 
 def read_stream(
@@ -180,21 +180,40 @@ def append_changes_stream(
     )
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    out = []
-    for name in list_children(spark, table_dir):
-        m = _VERSION.match(name)
-        if m and path_exists(spark, f"{table_dir}/{name}/_SUCCESS"):
-            out.append(int(m.group(1)))
-    return sorted(out)
+BUCKET = "bucket"
 
+_TXN_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CARD_TXN_SCHEMA.fields)
+# The stored curated rows: table columns, merge state and the id bucket.
+_KEYED_DDL = f"{_TXN_DDL}, {merge.WIN_KEY} {merge.WIN_TYPE}, {merge.FIRST} {merge.FIRST_TYPE}, {BUCKET} bigint"
 
-def latest_version(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The newest complete version of a table written by :func:`upsert_changes_stream`."""
-    versions = _versions(spark, table_dir)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table_dir}/v={versions[-1]}")
+
+def id_bucket(buckets: int) -> F.Column:
+    """Hash bucket of the transaction id; rows of one id always share a bucket."""
+    return F.pmod(F.xxhash64(F.col("transaction_id")), F.lit(buckets))
+
+
+def _complete(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def bootstrap_curated(spark: SparkSession, initial: DataFrame, table_dir: str, buckets: int) -> None:
+    """Lay out the starting curated table: keyed rows by id bucket, NULL-id rows apart.
+
+    Skipped when the layout is already complete, so a restarted job keeps the
+    table its earlier batches built.
+    """
+    keyed_dir, nulls_dir = f"{table_dir}/keyed", f"{table_dir}/nulls/stream=initial/{BATCH}=-1"
+    if not _complete(spark, nulls_dir):
+        initial.filter(F.col("transaction_id").isNull()).select(*CARD_TXN_COLUMNS).write.mode("overwrite").parquet(nulls_dir)
+    if not _complete(spark, keyed_dir):
+        (
+            initial.filter(F.col("transaction_id").isNotNull())
+            .select(*CARD_TXN_COLUMNS)
+            .withColumn(BUCKET, id_bucket(buckets))
+            .write.mode("overwrite")
+            .partitionBy(BUCKET)
+            .parquet(keyed_dir)
+        )
 
 
 def upsert_changes_stream(
@@ -203,34 +222,34 @@ def upsert_changes_stream(
     initial: DataFrame,
     table_dir: str,
     checkpoint_dir: str,
+    buckets: int = 64,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Merge each batch of new raw rows into the curated table by transaction id.
 
-    Batch ``b`` reads the newest complete version before ``b`` (or ``initial``)
-    and writes version ``b`` whole, so a replay of ``b`` gives the same table.
-    The table carries the merge's winner keys, so the result does not depend on
-    where batches are cut. Versions this run wrote that no batch can need again
-    are removed.
+    The table is stored by hash bucket of the id, so a batch rewrites only the
+    buckets its ids fall in (Spark's dynamic partition overwrite); a batch of
+    a few ids touches a few buckets, whatever the table's size. The table keeps
+    the merge's winner keys, so the result does not depend on where batches
+    are cut. Each batch commits in an order that makes a replay safe:
+
+    1. its NULL-id rows go to ``nulls/stream=<key>/batch=<id>``, overwritten whole;
+    2. the merged touched buckets go to a stage folder of this stream and batch;
+    3. the staged buckets replace their live copies.
+
+    A replayed batch whose stage is complete skips straight to step 3, which
+    also restores a bucket left missing by a crash inside step 3. Stages of
+    committed batches are removed by the run that wrote them.
     """
+    bootstrap_curated(spark, initial, table_dir, buckets)
     raw = read_stream(spark, raw_path, CARD_RAW, max_files_per_trigger)
-    written: set[int] = set()
+    # Stages belong to one stream: a new checkpoint on the same table never
+    # mistakes another stream's stage for its own.
+    stream_key = hashlib.sha1(checkpoint_dir.encode()).hexdigest()[:16]
+    written: list[int] = []
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        before = [v for v in _versions(spark, table_dir) if v < batch_id]
-        base = spark.read.parquet(f"{table_dir}/v={before[-1]}") if before else initial
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
-        flat = cards.flatten(spread(batch)).persist()
-        try:
-            merged = merge.upsert(base, flat, now, insert_source="earliest", keep_state=True)
-            merged.write.mode("overwrite").parquet(f"{table_dir}/v={batch_id}")
-        finally:
-            flat.unpersist()
-        written.add(batch_id)
-        for v in [v for v in before[:-1] if v in written]:
-            fs, p = _fs_path(spark, f"{table_dir}/v={v}")
-            fs.delete(p, True)
-            written.discard(v)
+        upsert_batch(spark, batch, batch_id, table_dir, stream_key, buckets, written)
 
     return _run(
         raw.writeStream.foreachBatch(merge_batch)
@@ -240,10 +259,65 @@ def upsert_changes_stream(
     )
 
 
-def curated_from_versions(spark: SparkSession, table_dir: str, initial: DataFrame) -> DataFrame:
-    """The curated table after the stream: newest version without merge state, else ``initial``."""
-    latest = latest_version(spark, table_dir)
-    return (latest if latest is not None else initial).select(*CARD_TXN_COLUMNS)
+def upsert_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    batch_id: int,
+    table_dir: str,
+    stream_key: str,
+    buckets: int,
+    written: list[int],
+) -> None:
+    """Apply one batch of raw rows to the bucketed curated table (see :func:`upsert_changes_stream`).
+
+    ``written`` lists the batches this run has staged; their stages are
+    removed once a later batch runs, which means Spark has committed them.
+    """
+    keyed_dir = f"{table_dir}/keyed"
+
+    def stage_of(b: int) -> str:
+        return f"{table_dir}/_stage/{stream_key}-{b}"
+
+    stage = stage_of(batch_id)
+    if not _complete(spark, stage):
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        flat = cards.flatten(spread(batch)).persist()
+        try:
+            curated_rows(flat.filter(F.col("transaction_id").isNull()), F.lit(now).cast("timestamp")).write.mode(
+                "overwrite"
+            ).parquet(f"{table_dir}/nulls/stream={stream_key}/{BATCH}={batch_id}")
+            keyed = flat.filter(F.col("transaction_id").isNotNull())
+            touched = [r[0] for r in keyed.select(id_bucket(buckets).alias(BUCKET)).distinct().collect()]
+            live = spark.read.schema(_KEYED_DDL).parquet(keyed_dir).filter(F.col(BUCKET).isin(touched)).drop(BUCKET)
+            merged = merge.upsert(live, keyed, now, insert_source="earliest", keep_state=True)
+            merged.withColumn(BUCKET, id_bucket(buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
+        finally:
+            flat.unpersist()
+    if any(c.startswith(f"{BUCKET}=") for c in list_children(spark, stage)):
+        (
+            spark.read.schema(_KEYED_DDL).parquet(stage)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(keyed_dir)
+        )
+    for old in [b for b in written if b < batch_id]:
+        fs, p = _fs_path(spark, stage_of(old))
+        fs.delete(p, True)
+        written.remove(old)
+    if batch_id not in written:
+        written.append(batch_id)
+
+
+def curated_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The curated table kept by :func:`upsert_changes_stream`, without its merge state."""
+    keyed = spark.read.schema(_KEYED_DDL).parquet(f"{table_dir}/keyed").select(*CARD_TXN_COLUMNS)
+    nulls = (
+        spark.read.schema(f"{_TXN_DDL}, stream string, {BATCH} bigint")
+        .parquet(f"{table_dir}/nulls")
+        .select(*CARD_TXN_COLUMNS)
+    )
+    return keyed.unionByName(nulls)
 
 
 # Running aggregates over the raw card stream.

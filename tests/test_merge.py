@@ -128,10 +128,10 @@ def test_stream_upsert_equals_one_merge(spark, scratch):
     split_by_load(spark, "odd", raw_dir, reverse=True)
     initial = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "card_txn.parquet"))
     table_dir, ck = f"{scratch}/card_txn", f"{scratch}/ck"
-    streams.upsert_changes_stream(spark, raw_dir, initial, table_dir, ck, max_files_per_trigger=4)
+    streams.upsert_changes_stream(spark, raw_dir, initial, table_dir, ck, buckets=16, max_files_per_trigger=4)
     # A rerun with nothing new changes nothing.
-    streams.upsert_changes_stream(spark, raw_dir, initial, table_dir, ck, max_files_per_trigger=4)
-    got = streams.curated_from_versions(spark, table_dir, initial).collect()
+    streams.upsert_changes_stream(spark, raw_dir, initial, table_dir, ck, buckets=16, max_files_per_trigger=4)
+    got = streams.curated_table(spark, table_dir).collect()
     want = brute_upsert(table("odd", "card_txn"), brute.flatten(raw_triples("odd")), None, "earliest")
     strip = lambda r: tuple(r[:9])
     assert Counter(strip(tuple(norm(x) for x in r)) for r in got) == Counter(strip(w) for w in want)
@@ -179,3 +179,50 @@ def test_parquet_batch_sink_caps_files(spark, sf01):
     objects = [r for r in lines if brute.reason(r["line"]) in (None, "repeated_key")]
     assert all(f.rows <= 10_000 for f in files)
     assert sum(f.rows for f in files) == len(objects)
+
+
+def test_stream_upsert_with_empty_batches_and_replayed_stage(spark, scratch):
+    # Made-up documents: a batch with only a NULL id, then one with a new id.
+    from ledgerline.schemas import CARD_TXN
+
+    raw_dir, table_dir, ck = f"{scratch}/raw", f"{scratch}/t", f"{scratch}/ck"
+    docs1 = [("f1", '{"element":1,"transaction":{"amount":5}}', datetime(2026, 1, 1))]
+    docs2 = [("f2", '{"element":1,"transaction":{"id":9,"amount":6}}', datetime(2026, 1, 2))]
+    initial = spark.createDataFrame([], CARD_TXN)
+    spark.createDataFrame(docs1, CARD_RAW).write.parquet(f"{raw_dir}/a")
+    streams.upsert_changes_stream(spark, f"{raw_dir}/a", initial, table_dir, ck, buckets=4)
+    assert [r.amount for r in streams.curated_table(spark, table_dir).collect()] == [Decimal(5)]
+    spark.createDataFrame(docs2, CARD_RAW).write.parquet(f"{raw_dir}/b")
+    streams.upsert_changes_stream(spark, f"{raw_dir}/b", initial, table_dir, f"{ck}2", buckets=4)
+    rows = sorted((r.transaction_id or 0, r.amount) for r in streams.curated_table(spark, table_dir).collect())
+    assert rows == [(0, Decimal(5)), (9, Decimal(6))]
+
+
+def test_upsert_batch_replay_and_lost_bucket(spark, scratch):
+    import shutil
+
+    from ledgerline.schemas import CARD_TXN
+
+    # Made-up documents: two ids and a NULL id in one batch.
+    docs = [
+        ("f1", '{"element":1,"transaction":{"id":1,"amount":5}}', datetime(2026, 1, 1)),
+        ("f1", '{"element":2,"transaction":{"id":2,"amount":6}}', datetime(2026, 1, 1)),
+        ("f1", '{"element":3,"transaction":{"amount":7}}', datetime(2026, 1, 1)),
+    ]
+    table_dir = f"{scratch}/t"
+    streams.bootstrap_curated(spark, spark.createDataFrame([], CARD_TXN), table_dir, 4)
+    batch = spark.createDataFrame(docs, CARD_RAW)
+    written = []
+    streams.upsert_batch(spark, batch, 0, table_dir, "k", 4, written)
+    once = Counter(tuple(r)[:9] for r in streams.curated_table(spark, table_dir).collect())
+    # A replay of the same batch leaves the table as it was.
+    streams.upsert_batch(spark, batch, 0, table_dir, "k", 4, written)
+    assert Counter(tuple(r)[:9] for r in streams.curated_table(spark, table_dir).collect()) == once
+    # A bucket lost while publishing is restored from the batch's stage on replay;
+    # deleting it from this test's own output stands in for that crash.
+    keyed = f"{table_dir}/keyed"
+    lost = sorted(d for d in os.listdir(keyed) if d.startswith("bucket="))[0]
+    shutil.rmtree(os.path.join(keyed, lost))
+    streams.upsert_batch(spark, batch, 0, table_dir, "k", 4, written)
+    assert Counter(tuple(r)[:9] for r in streams.curated_table(spark, table_dir).collect()) == once
+    assert sum(once.values()) == 3
