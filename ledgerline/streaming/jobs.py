@@ -2,11 +2,12 @@
 
 Progress lives in each query's checkpoint folder, so a stopped job resumes
 where it left off and a rerun with no new input adds nothing. Outputs are
-written either by the exactly-once file sink or, where a batch must rewrite
-state, by ``foreachBatch`` into a folder named after the batch id and
-overwritten whole: a replayed batch recomputes the same result from the same
-input and replaces its own earlier attempt. No watermark is set anywhere: a
-late row is processed like any other.
+written by the exactly-once file sink, or by ``foreachBatch`` into a folder
+named after the batch id and overwritten whole, so that a replayed batch
+replaces its own earlier attempt. The curated-table upsert rewrites only the
+id buckets a batch touches and commits in a replay-safe order
+(:func:`upsert_changes_stream`). No watermark is set anywhere: a late row is
+processed like any other.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ def read_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if path.rstrip("/").endswith(".parquet") and not path_exists(spark, path.rstrip("/") + "/_SUCCESS") and _is_file(spark, path):
+        # The file source watches folders: a single file is streamed through a
+        # one-file glob, with its folder as the base path.
         parent, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("basePath", parent).parquet(f"{parent}/{name[:-1]}[{name[-1]}]")
     return reader.parquet(path)
@@ -55,7 +58,7 @@ def _run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def read_batches(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame | None:
+def read_batches(spark: SparkSession, folder: str) -> DataFrame | None:
     """Read a folder written per batch (``batch=<id>`` parts), without the batch column."""
     if not any(c.startswith(f"{BATCH}=") for c in list_children(spark, folder)):
         return None
@@ -63,10 +66,6 @@ def read_batches(spark: SparkSession, folder: str, schema: StructType | None = N
     return df.drop(BATCH)
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder}/{BATCH}={batch_id}")
-
-
 # Card file landing.
 
 

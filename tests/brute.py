@@ -174,7 +174,6 @@ def land(files):
 
 def _element_repeats(body, pos):
     """Whether element ``pos`` (1-based) of the array text repeats a key."""
-    found = []
 
     def hook(pairs):
         keys = [k for k, _ in pairs]
