@@ -83,7 +83,7 @@ def quarantine_report(raw_df: DataFrame) -> DataFrame:
 
 def card_numbers(raw_df: DataFrame) -> DataFrame:
     """Card number of each valid document as text, with the load time."""
-    return valid_documents(raw_df).select(
+    return valid_documents(raw_df.select("raw", "ingested_at")).select(
         D.integer_digits(F.col(_DOC), "$.card.number").alias("card_number"), "ingested_at"
     )
 
@@ -91,7 +91,7 @@ def card_numbers(raw_df: DataFrame) -> DataFrame:
 def transaction_details(raw_df: DataFrame) -> DataFrame:
     """Id, whole-unit amount, currency, approval, type and timestamp text of each valid document."""
     doc = F.col(_DOC)
-    return valid_documents(raw_df).select(
+    return valid_documents(raw_df.select("raw")).select(
         D.field_as(doc, "$.transaction.id", "bigint").alias("transaction_id"),
         D.whole_units(doc, "$.transaction.amount").alias("amount"),
         D.field_text(doc, "$.transaction.currency").alias("currency"),
@@ -106,7 +106,7 @@ def small_amounts(raw_df: DataFrame, limit: int = 600) -> DataFrame:
     doc = F.col(_DOC)
     amount = D.whole_units(doc, "$.transaction.amount")
     return (
-        valid_documents(raw_df)
+        valid_documents(raw_df.select("raw"))
         .select(
             D.field_as(doc, "$.transaction.id", "bigint").alias("transaction_id"),
             amount.alias("amount"),
@@ -153,7 +153,7 @@ def late_arrival_report(raw_df: DataFrame) -> DataFrame:
         .otherwise("over_30d")
     )
     return (
-        valid_documents(raw_df)
+        valid_documents(raw_df.select("raw", "ingested_at"))
         .select(F.to_date("ingested_at").alias("ingest_date"), band.alias("lag_band"))
         .groupBy("ingest_date", "lag_band")
         .agg(F.count(F.lit(1)).alias("docs"))
