@@ -17,6 +17,7 @@ from ledgerline.operators import activity, cards, merge, privacy, quality
 from ledgerline.schemas import CARD_TXN_COLUMNS
 from ledgerline.session import new_workspace, prepare
 from ledgerline.sources import card_files
+from ledgerline.sources.staging import hadoop_path
 from ledgerline.sources.tables import read_spread, read_table
 from ledgerline.streaming import jobs as streams
 
@@ -217,9 +218,8 @@ def card_pseudonymize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _delete_own(spark: SparkSession, path: str) -> None:
-    from ledgerline.sources.staging import _fs_path
-
-    fs, p = _fs_path(spark, path)
+    """Remove a folder this job wrote in its own workspace."""
+    fs, p = hadoop_path(spark, path)
     fs.delete(p, True)
 
 

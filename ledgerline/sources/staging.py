@@ -16,20 +16,25 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """(FileSystem, Path) of ``path`` through the session's Hadoop configuration.
+
+    Works for any file system the cluster is configured for (HDFS, object
+    stores, local files), which Python's own file functions do not.
+    """
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
-    fs, p = _fs_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
@@ -71,7 +76,7 @@ class StagingArea:
         """Delete one batch folder written by this area; refuse any other path."""
         if folder not in self._folders:
             raise ValueError(f"refusing to purge {folder}: this staging area did not write it")
-        fs, p = _fs_path(self.spark, folder)
+        fs, p = hadoop_path(self.spark, folder)
         removed = bool(fs.delete(p, True))
         self._folders.remove(folder)
         return removed

@@ -27,7 +27,7 @@ from ledgerline.operators.quality import bad_card, invalid_amount, invalid_curre
 from ledgerline.schemas import CARD_LANDED, CARD_RAW, CARD_TXN_COLUMNS
 from ledgerline.schemas import CARD_TXN as CARD_TXN_SCHEMA
 from ledgerline.sources.card_files import LOADED, REJECTED, landed_elements, relative_name
-from ledgerline.sources.staging import _fs_path, list_children, path_exists
+from ledgerline.sources.staging import hadoop_path, list_children, path_exists
 from ledgerline.sources.tables import spread
 
 BATCH = "batch"
@@ -49,7 +49,7 @@ def read_stream(
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
@@ -305,7 +305,7 @@ def upsert_batch(
             .parquet(keyed_dir)
         )
     for old in [b for b in written if b < batch_id]:
-        fs, p = _fs_path(spark, stage_of(old))
+        fs, p = hadoop_path(spark, stage_of(old))
         fs.delete(p, True)
         written.remove(old)
     if batch_id not in written:
