@@ -209,7 +209,7 @@ def bootstrap_curated(spark: SparkSession, initial: DataFrame, table_dir: str, b
             initial.filter(F.col("transaction_id").isNotNull())
             .select(*CARD_TXN_COLUMNS)
             .withColumn(BUCKET, id_bucket(buckets))
-            .repartition(BUCKET)
+            .hint("rebalance", BUCKET)
             .write.mode("overwrite")
             .partitionBy(BUCKET)
             .parquet(keyed_dir)
@@ -290,10 +290,11 @@ def upsert_batch(
             touched = [r[0] for r in keyed.select(id_bucket(buckets).alias(BUCKET)).distinct().collect()]
             live = spark.read.schema(_KEYED_DDL).parquet(keyed_dir).filter(F.col(BUCKET).isin(touched)).drop(BUCKET)
             merged = merge.upsert(live, keyed, now, insert_source="earliest", keep_state=True)
-            # One writing task per bucket: one file per bucket, not one per task and bucket.
-            merged.withColumn(BUCKET, id_bucket(buckets)).repartition(BUCKET).write.mode("overwrite").partitionBy(
-                BUCKET
-            ).parquet(stage)
+            # Rebalanced by bucket: a few files per bucket rather than one per task
+            # and bucket, and a bucket holding a hot id is split over several tasks.
+            merged.withColumn(BUCKET, id_bucket(buckets)).hint("rebalance", BUCKET).write.mode(
+                "overwrite"
+            ).partitionBy(BUCKET).parquet(stage)
         finally:
             flat.unpersist()
     if any(c.startswith(f"{BUCKET}=") for c in list_children(spark, stage)):
