@@ -41,9 +41,11 @@ def _target(rows):
 
 
 def _flat(rows):
+    # Element numbers are unique, so no two rows tie on the whole order key:
+    # the winner among fully tied rows is left open by the merge rule.
     return [
-        (src, el, "basic-card", i, "PURCHASE", a, "USD", ts, True, "2222", 8, datetime(2026, 2, 1) + timedelta(hours=load))
-        for i, el, src, a, ts, load in rows
+        (src, n, "basic-card", i, "PURCHASE", a, "USD", ts, True, "2222", 8, datetime(2026, 2, 1) + timedelta(hours=load))
+        for n, (i, _, src, a, ts, load) in enumerate(rows)
     ]
 
 
