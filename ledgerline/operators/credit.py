@@ -84,6 +84,50 @@ SELECT COMMON_CATEGORY AS common_category, count(*) AS records,
 FROM credit_transit GROUP BY 1
 """
 
+CUSTOMER_SEGMENTS_SQL = """
+WITH c AS (
+  SELECT LOAN_AMOUNT,
+         CASE WHEN json_valid(CUSTOMER) AND json_type(CUSTOMER) = 'OBJECT' THEN CUSTOMER END AS cust
+  FROM credit_transit
+), f AS (
+  SELECT LOAN_AMOUNT,
+         json_extract_string(cust, '$.employment_status') AS employment_status,
+         TRY_CAST(json_extract_string(cust, '$.annual_income') AS DOUBLE) AS income,
+         TRY_CAST(json_extract_string(cust, '$.dob') AS DATE) AS dob
+  FROM c
+), a AS (
+  SELECT *, 2027 - year(dob) - CASE WHEN month(dob) > 1 OR (month(dob) = 1 AND day(dob) > 16) THEN 1 ELSE 0 END AS age
+  FROM f
+)
+SELECT employment_status,
+       CASE WHEN income IS NULL THEN NULL WHEN income < 25000 THEN '<25k' WHEN income < 50000 THEN '25k-50k'
+            WHEN income < 100000 THEN '50k-100k' WHEN income < 150000 THEN '100k-150k' ELSE '150k+' END AS income_band,
+       CASE WHEN age IS NULL THEN NULL WHEN age < 18 THEN '<18' WHEN age < 25 THEN '18-24' WHEN age < 35 THEN '25-34'
+            WHEN age < 45 THEN '35-44' WHEN age < 55 THEN '45-54' WHEN age < 65 THEN '55-64' ELSE '65+' END AS age_band,
+       count(*) AS loans, avg(LOAN_AMOUNT) AS mean_amount
+FROM a GROUP BY 1, 2, 3
+"""
+
+CUSTOMER_REPAYMENT_KPIS_SQL = """
+WITH c AS (
+  SELECT *, CASE WHEN json_valid(CUSTOMER) AND json_type(CUSTOMER) = 'OBJECT' THEN CUSTOMER END AS cust
+  FROM credit_transit
+), k AS (
+  SELECT lower(regexp_replace(json_extract_string(cust, '$.email'), '^\\s+|\\s+$', '', 'g')) AS email,
+         PAYMENT_STATUS, DAYS_PAST_DUE, LOAN_AMOUNT
+  FROM c
+), g AS (
+  SELECT email, count(*) AS loans,
+         count(*) FILTER (WHERE PAYMENT_STATUS = 'Default') AS defaults,
+         max(DAYS_PAST_DUE) AS worst_dpd,
+         coalesce(sum(LOAN_AMOUNT) FILTER (WHERE DAYS_PAST_DUE > 0), 0.0) AS overdue_exposure
+  FROM k WHERE email IS NOT NULL AND email <> '' GROUP BY email
+)
+SELECT row_number() OVER (ORDER BY overdue_exposure DESC, email ASC) AS rank, email, loans, defaults, worst_dpd,
+       overdue_exposure
+FROM g ORDER BY overdue_exposure DESC, email ASC LIMIT 100
+"""
+
 
 def is_blank(line: Column) -> Column:
     """True for an empty line or one of white space only."""

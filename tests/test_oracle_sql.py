@@ -42,6 +42,8 @@ CASES = {
     "credit_delinquency": (credit_jobs.credit_delinquency, credit.CREDIT_DELINQUENCY_SQL, False),
     "credit_portfolio": (credit_jobs.credit_portfolio, credit.CREDIT_PORTFOLIO_SQL, False),
     "spending_behavior": (credit_jobs.spending_behavior, credit.SPENDING_BEHAVIOR_SQL, False),
+    "customer_segments": (credit_jobs.customer_segments, credit.CUSTOMER_SEGMENTS_SQL, False),
+    "customer_repayment_kpis": (credit_jobs.customer_repayment_kpis, credit.CUSTOMER_REPAYMENT_KPIS_SQL, True),
 }
 
 
