@@ -44,6 +44,22 @@ SELECT transaction_id, transaction_type, amount, currency, transaction_ts, appro
 FROM card_txn
 """
 
+MASK_COLUMN_POLICY_SQL = """
+SELECT transaction_id, transaction_type, amount, currency, transaction_ts, approved,
+       left(card_number, 6) || '******' || right(card_number, 4) AS card_number,
+       merchant_id, source_file, loaded_at
+FROM card_txn
+"""
+
+PII_CLASSIFICATION_SQL = """
+SELECT * FROM (VALUES
+  ('card_number', 'HIGH', 'Card number identifies payment instrument', 'Masking, restricted access, encryption at rest'),
+  ('transaction_id', 'MEDIUM', 'May identify transaction but not directly person', 'Pseudonymize or restrict access'),
+  ('merchant_id', 'LOW', 'Business identifier', 'Role-based access')
+) AS t(field_name, sensitivity, reason, recommended_action)
+WHERE field_name IN (SELECT column_name FROM (DESCRIBE card_txn))
+"""
+
 RETENTION_SQL = """
 SELECT * FROM card_txn
 WHERE transaction_ts IS NULL OR transaction_ts >= TIMESTAMPTZ '2024-01-16 00:00:00+00'

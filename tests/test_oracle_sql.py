@@ -31,6 +31,8 @@ CASES = {
     "dq_snapshot": (card_jobs.dq_snapshot, quality.SNAPSHOT_SQL, False),
     "mask_analyst_view": (card_jobs.mask_analyst_view, privacy.MASK_ANALYST_SQL, False),
     "mask_auditor_view": (card_jobs.mask_auditor_view, privacy.MASK_AUDITOR_SQL, False),
+    "mask_column_policy": (card_jobs.mask_column_policy, privacy.MASK_COLUMN_POLICY_SQL, False),
+    "pii_classification": (card_jobs.pii_classification, privacy.PII_CLASSIFICATION_SQL, False),
     "card_retention_daily": (card_jobs.card_retention_daily, privacy.RETENTION_SQL, False),
     "card_pseudonymize": (card_jobs.card_pseudonymize, privacy.PSEUDONYMIZE_SQL, False),
     "runs_recent": (runlog_jobs.runs_recent, runlog.RUNS_RECENT_SQL, True),
