@@ -17,10 +17,6 @@ def norm(v):
     return v
 
 
-def _key(row):
-    return tuple((x is None, repr(type(x).__name__) if x is not None else "", x if not isinstance(x, float) else round(x, 6)) for x in row)
-
-
 def rows_equal(a, b, ordered=False, rel=1e-9):
     a = [tuple(norm(x) for x in r) for r in a]
     b = [tuple(norm(x) for x in r) for r in b]
