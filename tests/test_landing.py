@@ -107,10 +107,17 @@ def test_array_sink_round_trip(spark, sf01, scratch):
     n_valid = card_jobs.card_flatten(spark, sf01).count()
     assert sum(sizes) == n_valid
     assert all(s == 100 for s in sizes[1:]) and sizes[0] <= 100
-    # Reading the files back gives the same multiset of documents.
-    raw = cards.valid_documents(spark.read.parquet(f"{sf01}/card_raw.parquet")).select("raw").collect()
-    folder = out[0].file_name
-    assert folder
+    # Reading the files back gives the same multiset of documents, by value.
+    docs = cards.valid_documents(spark.read.parquet(f"{sf01}/card_raw.parquet")).select("raw")
+    docs.write.parquet(f"{scratch}/docs")
+    card_files.write_json_arrays(spark.read.parquet(f"{scratch}/docs"), f"{scratch}/arrays", per_file=100)
+    back = Counter(
+        canonical(e)
+        for r in card_files.read_landed_files(spark, f"{scratch}/arrays").collect()
+        for e in json.loads(r.body, parse_float=Decimal)
+    )
+    want = Counter(as_value(r.raw) for r in spark.read.parquet(f"{scratch}/docs").collect())
+    assert back == want
 
 
 def test_array_sink_remainder(spark, scratch):
