@@ -63,7 +63,9 @@ def test_metrics_on_empty_table(spark):
 
 
 def test_hourly_run_equals_single_metrics(spark, sf01):
-    run = {r.metric_name: (r.metric_date, r.metric_value, r.details) for r in card_jobs.dq_hourly_snapshot(spark, sf01).collect()}
+    rows = card_jobs.dq_hourly_snapshot(spark, sf01).collect()
+    assert len(rows) == 4 and len({r.recorded_at for r in rows}) == 1
+    run = {r.metric_name: (r.metric_date, r.metric_value, r.details) for r in rows}
     singles = {}
     for job in (card_jobs.dq_metric_completeness, card_jobs.dq_metric_valid_amounts, card_jobs.dq_metric_valid_currency, card_jobs.dq_snapshot):
         r = job(spark, sf01).collect()[0]
