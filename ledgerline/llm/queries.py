@@ -10,7 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import near_duplicates, quality, secret_scan, source_mix, toxicity
+from ledgerline.llm import (
+    near_duplicates,
+    packing,
+    quality,
+    secret_scan,
+    source_mix,
+    token_store,
+    tokens,
+    toxicity,
+)
+from ledgerline.session import new_workspace
 from ledgerline.sources.tables import read_table
 
 
@@ -48,3 +58,17 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix with weights 1, 2, 3 in turn takes of every document."""
     return source_mix.mix_report(read_table(spark, data_dir, "documents"))
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write every document's token ids to a new store, and read their places and digests back."""
+    path = new_workspace(spark, "token-store")
+    tokenizer = tokens.tokenizer_text("word_bpe_49k.json", tokenizer_dir)
+    token_store.write_store(read_table(spark, data_dir, "documents"), tokenizer, path)
+    return token_store.read_digests(spark, path)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's pieces in sequences of 2,048 tokens."""
+    tokenizer = tokens.tokenizer_text("byte_bpe_50k.json", tokenizer_dir)
+    return packing.packed(read_table(spark, data_dir, "documents"), tokenizer)
