@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
+    fingerprints,
     near_duplicates,
     packing,
+    page_text,
     quality,
     secret_scan,
     source_mix,
@@ -72,3 +74,13 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Every document's pieces in sequences of 2,048 tokens."""
     tokenizer = tokens.tokenizer_text("byte_bpe_50k.json", tokenizer_dir)
     return packing.packed(read_table(spark, data_dir, "documents"), tokenizer)
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without menus, notices, adverts and comments."""
+    return page_text.extract_text(read_table(spark, data_dir, "pages"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document, compared with an edited copy and with the next document."""
+    return fingerprints.compare_with_edits(read_table(spark, data_dir, "documents"))
