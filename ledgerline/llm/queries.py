@@ -16,6 +16,7 @@ from ledgerline.llm import (
     packing,
     page_text,
     quality,
+    repeated_text,
     secret_scan,
     source_mix,
     token_store,
@@ -84,3 +85,8 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document, compared with an edited copy and with the next document."""
     return fingerprints.compare_with_edits(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that an earlier one has."""
+    return repeated_text.removal_report(read_table(spark, data_dir, "documents"))
