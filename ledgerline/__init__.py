@@ -9,3 +9,11 @@ Modules:
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of the library travel to the executors by value, so it need not be
+# installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

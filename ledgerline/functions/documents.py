@@ -3,7 +3,9 @@
 Card documents arrive as JSON text. They are parsed once into a VARIANT with
 ``try_parse_json``, which is strict about repeated keys (anywhere in the
 document) and about truncated text, and every field is then read with
-``variant_get``. All of it stays inside the JVM and whole-stage codegen.
+``variant_get``. The parser stops behind the first value, so a text is parsed
+as the first of two array elements: anything that follows the document then
+breaks the array or moves the marker behind it. All of it stays inside the JVM and whole-stage codegen.
 
 Field values follow one rule: a field is read as its text, the null tokens
 below turn into SQL NULL, and the text is converted with ``try_cast`` so that a
@@ -26,9 +28,25 @@ REPEATED_KEY = "repeated_key"
 _STARTS_WITH_BRACE = r"^[ \t\r\n]*\{"
 
 
+_END = "#end#"
+
+
+def _with_end(raw: Column) -> Column:
+    """``raw`` as the first element of a JSON array whose second is the end marker."""
+    return F.concat(F.lit("["), raw, F.lit(f',"{_END}"]'))
+
+
 def parse_document(raw: Column) -> Column:
-    """VARIANT of ``raw``, or NULL when it is not valid JSON or repeats a key."""
-    return F.try_parse_json(raw)
+    """VARIANT of ``raw``, or NULL when it is not exactly one JSON value or repeats a key."""
+    both = F.try_parse_json(_with_end(raw))
+    alone = (F.variant_get(both, "$[1]", "string") == _END) & F.variant_get(both, "$[2]", "variant").isNull()
+    return F.when(alone, F.variant_get(both, "$[0]", "variant"))
+
+
+def is_json(raw: Column) -> Column:
+    """Whether ``raw`` is exactly one JSON value; repeated keys are allowed."""
+    both = F.from_json(_with_end(raw), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(both) == 2) & (F.get(both, F.lit(1)) == _END), F.lit(False))
 
 
 def rejection_reason(raw: Column, doc: Column) -> Column:
@@ -36,13 +54,12 @@ def rejection_reason(raw: Column, doc: Column) -> Column:
 
     ``doc`` is ``parse_document(raw)``. Order of reasons: text that is not JSON
     at all, then JSON that is not an object, then an object that repeats a key
-    at any depth. ``get_json_object`` tolerates repeated keys, so it tells the
-    two kinds of parse failure apart.
+    at any depth.
     """
     is_object_text = raw.rlike(_STARTS_WITH_BRACE)
     return (
         F.when(doc.isNotNull(), F.when(is_object_text, F.lit(None)).otherwise(F.lit(NOT_OBJECT)))
-        .when(F.get_json_object(raw, "$").isNull(), F.lit(INVALID_JSON))
+        .when(~is_json(raw), F.lit(INVALID_JSON))
         .when(~is_object_text, F.lit(NOT_OBJECT))
         .otherwise(F.lit(REPEATED_KEY))
         .cast("string")
@@ -60,8 +77,14 @@ def field_text(doc: Column, path: str) -> Column:
 
 
 def field_as(doc: Column, path: str, type_name: str) -> Column:
-    """The value at ``path`` converted to ``type_name``; NULL when it does not convert."""
-    return field_text(doc, path).try_cast(type_name)
+    """The value at ``path`` converted to ``type_name``; NULL when it does not convert.
+
+    A time needs its date: the cast alone would read ``10:00`` as today's.
+    """
+    text = field_text(doc, path)
+    if type_name == "timestamp":
+        text = F.when(text.rlike(r"^\s*\d{4}-\d{1,2}-\d{1,2}"), text)
+    return text.try_cast(type_name)
 
 
 def whole_units(doc: Column, path: str) -> Column:

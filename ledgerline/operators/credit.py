@@ -20,6 +20,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions import documents as D
 from ledgerline.functions.fences import fence
 
 # (field, Spark type, maximum length in characters) of the credit table.
@@ -195,7 +196,7 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
         "feed_file",
         "line_no",
         "line",
-        F.try_parse_json(F.col("line")).alias("_doc"),
+        D.parse_document(F.col("line")).alias("_doc"),
     )
     d = F.col("_doc")
     is_record = d.isNotNull() & F.col("line").rlike(_OBJECT_TEXT)
@@ -276,7 +277,7 @@ def feed_as_staged_texts(lines: DataFrame) -> DataFrame:
     position travels along. Lines that are not one JSON object are left out
     and counted by :func:`parse_feed_lines`.
     """
-    doc = F.try_parse_json(F.col("line"))
+    doc = D.parse_document(F.col("line"))
     staged = lines.filter(~is_blank(F.col("line"))).withColumn("_doc", doc).filter(_is_object(F.col("_doc")))
     d = F.col("_doc")
     cols = []
@@ -318,7 +319,7 @@ def transit_texts(staged: DataFrame, names: dict[str, str] | None = None) -> tup
         if n == "last_payment_date":
             text = F.when(text != "", text)
         texts[n] = text
-    customer = F.try_parse_json(texts.pop("customer"))
+    customer = D.parse_document(texts.pop("customer"))
     return texts, customer
 
 
@@ -407,7 +408,7 @@ def portfolio(transit: DataFrame) -> DataFrame:
 
 def customer_fields(customer_text: Column) -> Column:
     """The customer object as a VARIANT, or NULL when the text is not a JSON object."""
-    v = F.try_parse_json(customer_text)
+    v = D.parse_document(customer_text)
     return F.when(_is_object(v), v)
 
 

@@ -137,5 +137,5 @@ def retain_documents(raw: DataFrame, as_of: datetime | str, years: int = RETENTI
 
     Rows without a readable time, invalid documents included, are kept.
     """
-    ts = (D.field_text(F.try_parse_json(F.col("raw")), "$.transaction.timestamp")).try_cast("timestamp")
+    ts = D.field_as(D.parse_document(F.col("raw")), "$.transaction.timestamp", "timestamp")
     return retain(raw, ts, as_of, years)

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.credit import customer_fields, customer_key
@@ -22,6 +22,7 @@ from ledgerline.operators.credit import customer_fields, customer_key
 NUMERIC = ["loan_amount", "interest_rate", "tenor_months", "annual_income", "monthly_transactions", "avg_ticket"]
 CATEGORICAL = ["credit_product", "employment_status", "common_category"]
 HOLD_OUT_BUCKETS = 5
+HASHED_FEATURES = 1024
 
 
 def risk_features(transit: DataFrame) -> DataFrame:
@@ -48,12 +49,9 @@ def risk_features(transit: DataFrame) -> DataFrame:
 def risk_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
     imputed = [f"{n}_i" for n in NUMERIC]
     stages = [Imputer(inputCols=NUMERIC, outputCols=imputed, strategy="median")]
-    for n in CATEGORICAL:
-        stages.append(StringIndexer(inputCol=n, outputCol=f"{n}_idx", handleInvalid="keep"))
-    stages.append(
-        OneHotEncoder(inputCols=[f"{n}_idx" for n in CATEGORICAL], outputCols=[f"{n}_vec" for n in CATEGORICAL])
-    )
-    stages.append(VectorAssembler(inputCols=imputed + [f"{n}_vec" for n in CATEGORICAL], outputCol="features"))
+    # Text values are hashed to places, so no list of them has to fit the driver.
+    stages.append(FeatureHasher(inputCols=CATEGORICAL, outputCol="hashed", numFeatures=HASHED_FEATURES))
+    stages.append(VectorAssembler(inputCols=[*imputed, "hashed"], outputCol="features"))
     stages.append(
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter, standardization=True)
     )
@@ -78,3 +76,20 @@ def holdout_auc(scored: DataFrame) -> float:
     test = scored.filter((F.col("split") == "test") & F.col("label").isNotNull())
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="default_score", labelCol="label", metricName="areaUnderROC")
     return float(evaluator.evaluate(test))
+
+
+def rank_customers(scored: DataFrame) -> DataFrame:
+    """One row per customer with loans, the highest score among them and its rank, riskiest first.
+
+    Equal scores share a rank. Scores are counted first, so the ranking runs
+    over distinct scores; records without a customer are left out.
+    """
+    customers = scored.where("email IS NOT NULL").groupBy("email").agg(
+        F.count(F.lit(1)).alias("loans"), F.max("default_score").alias("default_score")
+    )
+    sizes = customers.groupBy("default_score").agg(F.count(F.lit(1)).alias("customers"))
+    above = F.sum("customers").over(Window.orderBy(F.col("default_score").desc())) - F.col("customers") + 1
+    ranks = sizes.select("default_score", above.alias("risk_rank"))
+    return customers.join(ranks, "default_score").select("risk_rank", "email", "loans", "default_score").orderBy(
+        "risk_rank", "email"
+    )

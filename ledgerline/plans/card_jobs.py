@@ -17,12 +17,11 @@ from ledgerline.operators import activity, cards, merge, privacy, quality
 from ledgerline.schemas import CARD_TXN_COLUMNS
 from ledgerline.session import new_workspace, prepare
 from ledgerline.sources import card_files
-from ledgerline.sources.staging import hadoop_path
 from ledgerline.sources.tables import read_spread, read_table
 from ledgerline.streaming import jobs as streams
 
 # The run time that the dated card jobs use by default.
-AS_OF = datetime(2027, 1, 16, 0, 0, 0)
+AS_OF = datetime(2027, 1, 16, tzinfo=timezone.utc)
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +33,7 @@ def _txn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return datetime.now(timezone.utc)
 
 
 def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -202,27 +201,16 @@ def mask_column_policy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def card_pseudonymize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the curated table with card digests and remove its clear-text version.
+    """Write the curated table with digests in place of card numbers.
 
-    The job keeps its own curated table: it takes a copy, writes the hashed
-    version beside it, and removes the clear-text copy once that write has
-    succeeded.
+    Card numbers are hashed on the way from the source, so the job never
+    writes one in clear text.
     """
-    ws = new_workspace(spark, "pseudonymize")
-    clear = f"{ws}/card_txn/v=0"
-    _txn(spark, data_dir).write.parquet(clear)
-    hashed = f"{ws}/card_txn/v=1"
-    privacy.pseudonymize(spark.read.parquet(clear)).write.parquet(hashed)
-    _delete_own(spark, clear)
+    hashed = f"{new_workspace(spark, 'pseudonymize')}/card_txn"
+    privacy.pseudonymize(_txn(spark, data_dir)).write.parquet(hashed)
     return spark.read.parquet(hashed)
 
 
-def _delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this job wrote in its own workspace."""
-    fs, p = hadoop_path(spark, path)
-    fs.delete(p, True)
-
-
 def card_retention_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the curated and raw tables without rows older than the three-year horizon."""
     ws = new_workspace(spark, "retention")
@@ -359,7 +347,7 @@ def stream_dq_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Loads the consumer had read: every load before this instant.
-CONSUMED_BEFORE = datetime(2026, 1, 1, 0, 0, 0)
+CONSUMED_BEFORE = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
 
 def stream_pending(spark: SparkSession, data_dir: str) -> DataFrame:

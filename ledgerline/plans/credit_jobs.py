@@ -145,7 +145,7 @@ def ndjson_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credit_default_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the default-risk model on the staged records and score every record, riskiest first."""
+    """Rank customers by default risk: the model scores every staged record, a customer counts by the worst."""
     from ledgerline.operators import risk
 
     features = risk.risk_features(_transit(spark, data_dir))
@@ -154,4 +154,4 @@ def credit_default_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     features = spark.read.parquet(f"{ws}/features")
     model = risk.fit_risk_model(features)
     model.write().save(f"{ws}/model")
-    return risk.score(model, features).orderBy(F.col("default_score").desc(), F.col("txid"))
+    return risk.rank_customers(risk.score(model, features))

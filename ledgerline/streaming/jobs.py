@@ -13,6 +13,7 @@ processed like any other.
 from __future__ import annotations
 
 import hashlib
+import json
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,12 +33,16 @@ from ledgerline.sources.tables import spread
 
 BATCH = "batch"
 
+#: Files count as new however old they are: late ones carry old times. Spark
+#: would skip those more than a week older than the newest it has seen.
+MAX_FILE_AGE = "36500d"
+
 
 def read_stream(
     spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files of a folder, or a single Parquet file, in arrival order."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if path.rstrip("/").endswith(".parquet") and not path_exists(spark, path.rstrip("/") + "/_SUCCESS") and _is_file(spark, path):
@@ -84,6 +89,7 @@ def land_card_files_stream(
     outcome; :func:`landed_documents` and :func:`landing_rejects` read it.
     """
     reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+    reader = reader.option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(landing_dir).select(
@@ -91,7 +97,7 @@ def land_card_files_stream(
     )
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        now = datetime.now(timezone.utc)
         elements = landed_elements(spread(batch), F.lit(now).cast("timestamp"))
         elements.write.mode("overwrite").partitionBy("outcome").parquet(f"{out_dir}/{BATCH}={batch_id}")
 
@@ -249,14 +255,22 @@ def upsert_changes_stream(
     written: list[int] = []
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(spark, batch, batch_id, table_dir, stream_key, buckets, written)
+        upsert_batch(spark, batch, batch_id, table_dir, stream_key, buckets, written, stage_key())
 
-    return _run(
+    def stage_key() -> str:
+        """The id that Spark keeps in the checkpoint: a reset checkpoint never finds an old stage."""
+        return json.loads(spark.read.text(f"{checkpoint_dir}/metadata").first()[0])["id"]
+
+    query = _run(
         raw.writeStream.foreachBatch(merge_batch)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
+    for batch_id in written:
+        fs, stage = hadoop_path(spark, f"{table_dir}/_stage/{stage_key()}-{batch_id}")
+        fs.delete(stage, True)
+    return query
 
 
 def upsert_batch(
@@ -267,6 +281,7 @@ def upsert_batch(
     stream_key: str,
     buckets: int,
     written: list[int],
+    stage_key: str | None = None,
 ) -> None:
     """Apply one batch of raw rows to the bucketed curated table (see :func:`upsert_changes_stream`).
 
@@ -276,11 +291,11 @@ def upsert_batch(
     keyed_dir = f"{table_dir}/keyed"
 
     def stage_of(b: int) -> str:
-        return f"{table_dir}/_stage/{stream_key}-{b}"
+        return f"{table_dir}/_stage/{stage_key or stream_key}-{b}"
 
     stage = stage_of(batch_id)
     if not _complete(spark, stage):
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        now = datetime.now(timezone.utc)
         flat = cards.flatten(spread(batch)).persist()
         try:
             curated_rows(flat.filter(F.col("transaction_id").isNull()), F.lit(now).cast("timestamp")).write.mode(
@@ -423,8 +438,8 @@ class ChangeConsumer:
 
     def pending(self, raw: DataFrame) -> DataFrame:
         """Valid raw rows of loads not yet read, repeats included."""
-        valid = cards.valid_documents(raw).drop("_doc", "_reason")
-        return valid.join(self._consumed(), ["source_file", "ingested_at"], "left_anti")
+        unread = raw.join(self._consumed(), ["source_file", "ingested_at"], "left_anti")
+        return cards.valid_documents(unread).drop("_doc", "_reason")
 
     def pending_summary(self, raw: DataFrame) -> DataFrame:
         """One row: pending_rows and has_data."""

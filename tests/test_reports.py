@@ -211,3 +211,9 @@ def test_risk_model_learns_a_planted_signal(spark):
     scored = risk.score(model, features)
     assert scored.count() == 3000
     assert risk.holdout_auc(scored) > 0.75
+    ranked = risk.rank_customers(scored).collect()
+    assert len(ranked) == 500 and sum(r.loans for r in ranked) == 3000
+    assert ranked[0].risk_rank == 1 and all(a.default_score >= b.default_score for a, b in zip(ranked, ranked[1:]))
+    # Customers whose rates are high on the whole stand in the upper half.
+    worst = {f"c{i % 500}@example.com": max(r[3] for r in rows[i % 500 :: 500]) for i in range(500)}
+    assert sum(worst[r.email] for r in ranked[:250]) > sum(worst[r.email] for r in ranked[250:])
