@@ -137,7 +137,7 @@ def with_followers(docs: DataFrame) -> DataFrame:
     spark = session_of(docs)
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     bounds = docs.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.2 / parts)
-    splits = [-float("inf"), *sorted(set(bounds)), float("inf")]
+    splits = [-float("inf"), *sorted({0.0, *bounds}), float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol="place", outputCol="part", handleInvalid="keep")
 
     def placed(rows: DataFrame) -> DataFrame:
