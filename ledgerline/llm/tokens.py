@@ -21,7 +21,9 @@ END_ID = 1
 #: A space after and before a visible character.
 _CUT = re.compile(r" (?<=[!-~\w] )(?=[!-~\w])")
 #: Remembered pieces; when there are more, all are forgotten.
-KNOWN_PIECES = 300_000
+KNOWN_PIECES = 600_000
+#: New words encoded as one text.
+JOINED_WORDS = 64
 
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:
@@ -45,14 +47,32 @@ class Encoder:
         firsts = self._ids([pieces[0] for pieces in cut])
         if len(self.known) > KNOWN_PIECES:
             self.known.clear()
-        new = list({piece for pieces in cut for piece in pieces[1:]}.difference(self.known))
-        self.known.update(zip(new, self._ids([f" {piece}" for piece in new]), strict=True))
+        self._learn({piece for pieces in cut for piece in pieces[1:]}.difference(self.known))
         end = np.array([END_ID], "<u4").tobytes()
         return [
             b"".join([first, *map(self.known.__getitem__, pieces[1:]), end])
             for first, pieces in zip(firsts, cut, strict=True)
         ]
 
+    def _learn(self, new: set[str]) -> None:
+        """Remember the ids of new pieces. Letters and a mark behind them are separate words to a tokenizer."""
+        marked = {piece for piece in new if piece[-1] in ".," and piece[:-1].isalpha()}
+        words = [piece for piece in new if piece.isalpha()]
+        words += {piece[:-1] for piece in marked}.difference(self.known, words)
+        groups = [words[at : at + JOINED_WORDS] for at in range(0, len(words), JOINED_WORDS)]
+        texts = [f" {' '.join(group)}" for group in groups]
+        rest = list(new.difference(marked, words))
+        for group, one in zip(groups, self.tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
+            ends = 4 * np.cumsum(np.bincount(np.array(one.word_ids, np.int64)))
+            if len(ends) == len(group):
+                ids = np.array(one.ids, "<u4").tobytes()
+                self.known.update(zip(group, map(ids.__getitem__, map(slice, [0, *ends[:-1]], ends))))
+            else:
+                rest += group
+        self.known.update(zip(rest, self._ids([f" {piece}" for piece in rest]), strict=True))
+        marks = dict(zip(".,", self._ids([".", ","])))
+        self.known.update((piece, self.known[piece[:-1]] + marks[piece[-1]]) for piece in marked)
+
     def _ids(self, pieces: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         return [np.array(one.ids, "<u4").tobytes() for one in encoded]
