@@ -49,7 +49,7 @@ def pieces(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
             key ^= key >> np.uint64(31)
         # The lowest bits give the place, so that the leftmost of equals wins.
         least = (key & np.uint64(-(1 << 24) & (1 << 64) - 1)) + np.arange(len(key), dtype=np.uint64)
-        for reach in (1, 2, 4, 8, LENGTH - ANCHOR - 15):
+        for reach in (1, 2, 4, 8, 16, LENGTH - ANCHOR + 1 - 32):
             least = np.minimum(least[:-reach], least[reach:])
         starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
         ends = np.append(starts[1:], len(least)) + LENGTH - ANCHOR
@@ -112,27 +112,32 @@ def judged(found: DataFrame) -> DataFrame:
 def repeated_strings(parts: list[bytes], places: np.ndarray) -> np.ndarray:
     """Whether the string at each byte of the joined parts is in a part with a smaller place.
 
-    Ranks in suffix order are doubled from 8 to 16 and 32 bytes, and two of
-    these overlap to make the full length, beyond which the order doesn't
-    matter. Equal strings are then neighbours, and the earliest earlier match
-    of one lies among them.
+    Strings whose hash no other has match nothing. The others are put into
+    suffix order, as far as their length, eight bytes at a time. Equal strings
+    are then neighbours, and the earliest match of one lies among them.
     """
     sizes = np.array(list(map(len, parts)))
-    data = np.frombuffer(b"".join(parts) + bytes(LENGTH), np.uint8)
-    rank = data.astype(np.uint64)
-    for reach in (1, 2, 4):
-        rank = (rank[:-reach] << np.uint64(8 * reach)) | rank[reach:]
-    rank = np.unique(rank, return_inverse=True)[1]
-    for reach in (8, 16, LENGTH - 32):
-        rank = np.unique(rank[:-reach] * len(data) + rank[reach:], return_inverse=True)[1]
+    data = np.frombuffer(b"".join(parts) + bytes(LENGTH), np.uint8).astype(np.uint64)
     ends = np.repeat(np.cumsum(sizes), sizes)
     starts = np.flatnonzero(np.arange(len(ends)) + LENGTH <= ends)
-    place = np.repeat(places, sizes)[starts]
-    order = np.argsort(rank[starts], kind="stable")
-    new = np.flatnonzero(np.append(True, np.diff(rank[starts][order]) != 0))
-    earliest = np.repeat(np.minimum.reduceat(place[order], new), np.diff(np.append(new, len(order))))
+    for reach in (1, 2, 4):
+        data = (data[:-reach] << np.uint64(8 * reach)) | data[reach:]
+    columns = [*range(0, LENGTH - 8, 8), LENGTH - 8]
+    mixed = np.zeros(len(starts), np.uint64)
+    for column in columns:
+        mixed = (mixed ^ data[starts + column]) * np.uint64(_ODD)
+        mixed ^= mixed >> np.uint64(32)
+    order = np.argsort(mixed)
+    same = mixed[order][1:] == mixed[order][:-1]
+    starts = starts[order[np.append(same, False) | np.append(False, same)]]
     repeated = np.zeros(len(ends), bool)
-    repeated[starts[order]] = place[order] > earliest
+    if len(starts):
+        starts = starts[np.lexsort([data[starts + column] for column in reversed(columns)])]
+        differ = np.any([np.diff(data[starts + column]) != 0 for column in columns], axis=0)
+        new = np.flatnonzero(np.append(True, differ))
+        place = places[np.searchsorted(np.cumsum(sizes), starts, side="right")]
+        earliest = np.repeat(np.minimum.reduceat(place, new), np.diff(np.append(new, len(starts))))
+        repeated[starts] = place > earliest
     return repeated
 
 
