@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.batches import WORD, session_of
+from ledgerline.llm.batches import WORD, session_of, texts_of
 
 WINDOW_WORDS = 8
 SYMBOLS = "#*$%&|<>"
@@ -114,10 +114,9 @@ MORE_RULES = (
 
 
 def with_words(docs: DataFrame) -> DataFrame:
-    """(row, text, words): the whole row, its text (NULL: empty) and its words."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.select(F.struct("*").alias("row"), text.alias("text")).select(
-        "row", "text", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words")
+    """(doc_id, text, words): a NULL text as the empty one, and its words."""
+    return texts_of(docs, "doc_id").select(
+        "doc_id", "text", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words")
     )
 
 
@@ -125,23 +124,33 @@ def measured(name: str) -> Column:
     return MEASURES[name](F.col("text"), F.col("words"))
 
 
+def on_words(use: Callable[[Callable[[str], Column]], Column]) -> Column:
+    """``use`` of the measures of column ``text``, whose words are found once.
+
+    As a filter's condition the words would otherwise be searched for anew at
+    every place that mentions them.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    return bound(words, lambda own: use(lambda name: MEASURES[name](text, own)))
+
+
 def ranked(docs: DataFrame, rules: tuple[Rule, ...], sample_rows: int = 500) -> list[Rule]:
     """The rules by rejected texts per second, measured on the first ``sample_rows`` rows.
 
     Spark reads no more partitions than these rows need, and sends one
     boolean a row to the driver.
     """
-    rows = with_words(docs)
     rates = []
     for rule in rules:
-        judged = rows.select(F.coalesce(rule.rejects(measured), F.lit(False)).alias("rejected"))
+        judged = docs.select(F.coalesce(on_words(rule.rejects), F.lit(False)).alias("rejected"))
         began = time.perf_counter()
         rejected = sum(row.rejected for row in judged.take(sample_rows))
         rates.append((rejected + 0.5) / (time.perf_counter() - began))
     return [rule for _, rule in sorted(zip(rates, rules, strict=True), key=lambda pair: -pair[0])]
 
 
-def verdict(rules: list[Rule], of: Callable[[str], Column] = measured) -> Column:
+def verdict(rules: list[Rule], of: Callable[[str], Column]) -> Column:
     """Whether a text is kept: the first rule that rejects it ends the cascade."""
     kept = F.lit(True)
     for rule in reversed(rules):
@@ -152,13 +161,14 @@ def verdict(rules: list[Rule], of: Callable[[str], Column] = measured) -> Column
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that no rule rejects, all columns unchanged. NULL texts have no words and go."""
     session_of(docs)
-    return with_words(docs).where(verdict(ranked(docs, BASE_RULES + MORE_RULES))).select("row.*")
+    rules = ranked(docs, BASE_RULES + MORE_RULES)
+    return docs.where(on_words(lambda of: verdict(rules, of)))
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
     """Every row's doc_id with all measures, whether a base rule rejects it, and the cascade's verdict."""
     session_of(docs)
     rules = ranked(docs, BASE_RULES + MORE_RULES)
-    measures = with_words(docs).select("row.doc_id", *[measured(name).alias(name) for name in MEASURES])
+    measures = with_words(docs).select("doc_id", *[measured(name).alias(name) for name in MEASURES])
     failed = BASE_RULES[0].rejects(F.col) | BASE_RULES[1].rejects(F.col)
     return measures.select("*", failed.alias("base_failed"), verdict(rules, F.col).alias("kept"))
