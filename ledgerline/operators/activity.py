@@ -71,6 +71,32 @@ SELECT card_number,
 FROM card_txn WHERE card_number IS NOT NULL GROUP BY card_number
 """
 
+MERCHANT_DAILY_ACTIVITY_SQL = """
+SELECT merchant_id,
+       CAST(transaction_ts AS DATE) AS txn_date,
+       count(*) AS txns,
+       count(*) FILTER (WHERE approved) AS approved_txns,
+       CAST(sum(amount) AS DECIMAL(38,0)) AS total_amount
+FROM card_txn WHERE transaction_ts IS NOT NULL
+GROUP BY 1, 2
+"""
+
+REFUND_RATIO_SQL = """
+WITH m AS (
+  SELECT merchant_id,
+         count(*) FILTER (WHERE transaction_type = 'PURCHASE') AS purchases,
+         count(*) FILTER (WHERE transaction_type = 'REFUND') AS refunds,
+         CAST(coalesce(sum(amount) FILTER (WHERE transaction_type = 'PURCHASE'), 0) AS DECIMAL(38,0)) AS purchase_amount,
+         CAST(coalesce(sum(amount) FILTER (WHERE transaction_type = 'REFUND'), 0) AS DECIMAL(38,0)) AS refund_amount
+  FROM card_txn WHERE transaction_type IN ('PURCHASE', 'REFUND') GROUP BY merchant_id
+)
+SELECT *,
+       CASE WHEN purchases > 0 THEN CAST(refunds AS DOUBLE) / purchases END AS refund_count_ratio,
+       CASE WHEN purchase_amount > 0 THEN CAST(refund_amount AS DOUBLE) / CAST(purchase_amount AS DOUBLE) END
+         AS refund_amount_ratio
+FROM m
+"""
+
 
 def _count_if(cond) -> F.Column:
     return F.count(F.when(cond, F.lit(1)))
@@ -169,6 +195,47 @@ def card_activity(txn_df: DataFrame) -> DataFrame:
     )
 
 
+def merchant_daily_activity(txn_df: DataFrame) -> DataFrame:
+    """Transactions, approvals and amount per merchant and UTC day, to follow a merchant's trend."""
+    return (
+        txn_df.filter(F.col("transaction_ts").isNotNull())
+        .groupBy("merchant_id", F.to_date("transaction_ts").alias("txn_date"))
+        .agg(
+            F.count(F.lit(1)).alias("txns"),
+            _count_if(F.col("approved")).alias("approved_txns"),
+            F.sum("amount").cast("decimal(38,0)").alias("total_amount"),
+        )
+    )
+
+
+def refund_ratio(txn_df: DataFrame) -> DataFrame:
+    """Per merchant: refunds as a share of purchases, by count and by amount.
+
+    A ratio is NULL where there are no purchases, or no positive amount of
+    them, to divide by.
+    """
+    kind, none = F.col("transaction_type"), F.lit(0).cast("decimal(38,0)")
+
+    def amount(name: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(kind == name, F.col("amount"))).cast("decimal(38,0)"), none)
+
+    def ratio(part: str, whole: str) -> F.Column:
+        return F.when(F.col(whole) > 0, F.col(part).cast("double") / F.col(whole).cast("double"))
+
+    return (
+        txn_df.filter(kind.isin("PURCHASE", "REFUND"))
+        .groupBy("merchant_id")
+        .agg(
+            _count_if(kind == "PURCHASE").alias("purchases"),
+            _count_if(kind == "REFUND").alias("refunds"),
+            amount("PURCHASE").alias("purchase_amount"),
+            amount("REFUND").alias("refund_amount"),
+        )
+        .withColumn("refund_count_ratio", ratio("refunds", "purchases"))
+        .withColumn("refund_amount_ratio", ratio("refund_amount", "purchase_amount"))
+    )
+
+
 def merchant_distinct_cards_approx(txn_df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct card numbers per merchant.
 

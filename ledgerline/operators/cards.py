@@ -81,6 +81,13 @@ def quarantine_report(raw_df: DataFrame) -> DataFrame:
     return quarantine(raw_df).groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("docs"))
 
 
+def judged_by_load_date(raw_df: DataFrame) -> DataFrame:
+    """(load_date, reason) of every raw document, the reason NULL for valid ones."""
+    return with_document(raw_df.select("raw", "ingested_at")).select(
+        F.to_date("ingested_at").alias("load_date"), F.col(_REASON).alias("reason")
+    )
+
+
 def card_numbers(raw_df: DataFrame) -> DataFrame:
     """Card number of each valid document as text, with the load time."""
     return valid_documents(raw_df.select("raw", "ingested_at")).select(

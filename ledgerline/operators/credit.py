@@ -375,6 +375,38 @@ def latest_per_txid(records: DataFrame) -> DataFrame:
     )
 
 
+def vintage_delinquency(records: DataFrame) -> DataFrame:
+    """Loans and the share past due per month of origination and product.
+
+    A loan is a txid. Its last record by (feed_file, line_no) says what it is
+    now; its earliest timestamp says when it began. Corrections and replays
+    change a loan and never add one.
+    """
+    last = F.max(F.struct("feed_file", "line_no", "credit_product", "days_past_due"))
+    loans = records.groupBy("txid").agg(last.alias("_l"), F.min("timestamp").alias("_began"))
+    return (
+        loans.groupBy(
+            F.trunc(F.to_date("_began"), "month").alias("origination_month"),
+            F.col("_l.credit_product").alias("credit_product"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("loans"),
+            F.count(F.when(F.col("_l.days_past_due") > 0, F.lit(1))).alias("past_due_loans"),
+        )
+        .withColumn("past_due_share", F.col("past_due_loans") / F.col("loans"))
+    )
+
+
+def judged_by_load_date(judged: DataFrame, intake: DataFrame) -> DataFrame:
+    """(load_date, reason) of every judged line; NULL date for a line whose load was not recorded."""
+    loads = intake.groupBy("feed_file", "line_no").agg(F.to_date(F.min("loaded_at")).alias("load_date"))
+    return (
+        judged.select("feed_file", "line_no", "reason")
+        .join(loads, ["feed_file", "line_no"], "left")
+        .select("load_date", "reason")
+    )
+
+
 # Analytics over staged records, values as given.
 
 

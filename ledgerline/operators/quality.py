@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Whole-value pattern for a well-formed card number: ASCII digits only.
@@ -187,3 +187,28 @@ def metrics(txn: DataFrame, as_of: datetime | str, names: list[str] | None = Non
         F.col("m.metric_value").cast("bigint").alias("metric_value"),
         F.col("m.details").alias("details"),
     )
+
+
+def reject_trend(judged: DataFrame) -> DataFrame:
+    """Rejected records per feed, load date and reason, beside all records of that feed and date.
+
+    ``judged`` has one row a record: ``feed``, ``load_date`` and ``reason``,
+    NULL for accepted ones. A date without rejects keeps one row, with no
+    reason and none rejected, so that a good day differs from a day without
+    loads. The window runs over the counts, not the records.
+    """
+    counts = judged.groupBy("feed", "load_date", "reason").agg(F.count(F.lit(1)).alias("n"))
+    day = Window.partitionBy("feed", "load_date")
+    rejects = F.col("reason").isNotNull()
+    return (
+        counts.withColumn("records", F.sum("n").over(day))
+        .withColumn("reasons", F.count("reason").over(day))
+        .filter(rejects | (F.col("reasons") == 0))
+        .select(
+            "feed",
+            "load_date",
+            "reason",
+            F.when(rejects, F.col("n")).otherwise(F.lit(0)).cast("bigint").alias("rejected"),
+            "records",
+        )
+    )

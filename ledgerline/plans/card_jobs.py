@@ -124,6 +124,14 @@ def card_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.card_activity(_txn(spark, data_dir))
 
 
+def card_merchant_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.merchant_daily_activity(_txn(spark, data_dir))
+
+
+def card_refund_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.refund_ratio(_txn(spark, data_dir))
+
+
 def merchant_distinct_cards_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.merchant_distinct_cards_approx(_txn(spark, data_dir))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import credit
+from ledgerline.operators import cards, credit, quality
 from ledgerline.session import new_workspace, prepare
 from ledgerline.sources.staging import StagingArea
 from ledgerline.sources.tables import read_spread, read_table
@@ -98,6 +98,22 @@ def credit_latest_per_txid(spark: SparkSession, data_dir: str) -> DataFrame:
     return credit.latest_per_txid(credit.accepted(credit.parse_feed_lines(_feed(spark, data_dir))))
 
 
+def credit_vintage_delinquency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return credit.vintage_delinquency(credit.accepted(credit.parse_feed_lines(_feed(spark, data_dir))))
+
+
+def quarantine_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected card documents and credit lines per load date and reason."""
+    documents = cards.judged_by_load_date(read_spread(prepare(spark), data_dir, "card_raw"))
+    lines = credit.judged_by_load_date(
+        credit.parse_feed_lines(_feed(spark, data_dir)), read_table(spark, data_dir, "credit_intake")
+    )
+    judged = documents.select(F.lit("card").alias("feed"), "*").unionByName(
+        lines.select(F.lit("credit").alias("feed"), "*")
+    )
+    return quality.reject_trend(judged)
+
+
 def credit_stream_autoload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standing load of the staged credit batches into the all-nullable table."""
     prepare(spark)

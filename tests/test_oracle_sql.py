@@ -20,6 +20,8 @@ CASES = {
     "card_daily_activity": (card_jobs.card_daily_activity, activity.DAILY_ACTIVITY_SQL, False),
     "merchant_activity": (card_jobs.merchant_activity, activity.MERCHANT_ACTIVITY_SQL, False),
     "card_activity": (card_jobs.card_activity, activity.CARD_ACTIVITY_SQL, False),
+    "card_merchant_daily_rollup": (card_jobs.card_merchant_daily_rollup, activity.MERCHANT_DAILY_ACTIVITY_SQL, False),
+    "card_refund_ratio": (card_jobs.card_refund_ratio, activity.REFUND_RATIO_SQL, False),
     "dq_duplicate_ids": (card_jobs.dq_duplicate_ids, quality.DUPLICATE_IDS_SQL, True),
     "dq_invalid_amounts": (card_jobs.dq_invalid_amounts, quality.INVALID_AMOUNTS_SQL, False),
     "dq_missing_fields": (card_jobs.dq_missing_fields, quality.MISSING_FIELDS_SQL, False),
