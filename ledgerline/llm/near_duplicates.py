@@ -18,7 +18,7 @@ from itertools import combinations
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import map_batches, texts_of, written
@@ -52,17 +52,28 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, bits) of every text, the bits as a signed long."""
+    """(doc_id, text_key, bits) of every text: a hash that tells texts apart, and the fingerprint as a signed long."""
 
     def start():
         return lambda batch: {
             "doc_id": batch.column("doc_id"),
+            "text_key": batch.column("text_key"),
             "bits": np.array(
                 [fingerprint(text, shingle_words) for text in batch.column("text").to_pylist()], np.uint64
             ).view(np.int64),
         }
 
-    return map_batches(texts_of(docs, "doc_id"), start, "doc_id long, bits long")
+    texts = texts_of(docs, "doc_id").withColumn("text_key", text_key())
+    return map_batches(texts, start, "doc_id long, text_key long, bits long")
+
+
+def text_key() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def document_key() -> Column:
+    """Names a document even if its doc_id is NULL or another text has it too; the least has the smallest doc_id."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")
 
 
 def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -164,6 +175,15 @@ def links(distinct: DataFrame) -> DataFrame:
     return map_batches(lists, start, "a long, b long")
 
 
+def grouped(marked: DataFrame) -> DataFrame:
+    """(bits, component, first) of every distinct fingerprint: its group, and the key of its first document."""
+    firsts = written(marked.groupBy("bits").agg(F.min(document_key()).alias("first")), "distinct-fingerprints")
+    tied = connected_components(links(firsts))
+    return firsts.join(tied, F.col("bits") == F.col("node"), "left").select(
+        "bits", F.coalesce("component", "bits").alias("component"), "first"
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, bits, component_id) of every row of ``docs``.
 
@@ -173,11 +193,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
     any doc_id has the component NULL. Repeated rows stay repeated.
     """
     marked = written(fingerprints(docs, shingle_words), "fingerprints")
-    firsts = written(marked.groupBy("bits").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    tied = connected_components(links(firsts))
-    groups = firsts.join(tied, F.col("bits") == F.col("node"), "left").select(
-        "bits", "first", F.coalesce("component", "bits").alias("component")
-    )
+    groups = grouped(marked).select("bits", "component", F.col("first.doc_id").alias("first"))
     named = groups.groupBy("component").agg(F.min("first").alias("component_id"))
     members = written(groups.join(named, "component").select("bits", "component_id"), "near-duplicates")
     return marked.join(members, "bits").select("doc_id", "bits", "component_id")
@@ -186,10 +202,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
 def keep_first(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: that of its smallest doc_id.
 
-    A row without doc_id stays only if its whole group has none, one row for
-    the group.
+    A row without doc_id stays only if its whole group has none. Where texts
+    share a doc_id, each still stands for its own group.
     """
-    keys = near_duplicate_groups(docs).select(F.col("component_id").alias("kept_id")).distinct()
-    rows = docs.select(F.col("doc_id").alias("row_id"), F.struct("*").alias("row"))
-    kept = rows.join(keys, F.col("row_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return kept.groupBy("row_id").agg(F.min("row").alias("row")).select("row.*")
+    groups = grouped(written(fingerprints(docs), "fingerprints"))
+    kept = written(groups.groupBy("component").agg(F.min("first").alias("key")).select("key"), "kept-documents")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_key().alias("text_key"))
+    # Structs are equal if the same fields are NULL. Grouped by the kept key, rows stay where the join has put them.
+    same = rows.select(document_key().alias("own_key"), "row").join(kept, F.col("own_key") == F.col("key"))
+    return same.groupBy("key").agg(F.min("row").alias("row")).select("row.*")

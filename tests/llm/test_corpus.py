@@ -69,6 +69,14 @@ def test_near_duplicate_groups_equal_all_pairs(docs, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_every_near_duplicate_group_keeps_one_row(spark):
+    first, second, third = "a b c d e", "q w e r t y", "one two three four"
+    rows = [(None, first), (None, first), (None, second), (3, third), (3, third), (5, third), (7, None), (7, "x y z"), (8, "")]
+    kept = near_duplicates.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in kept} == {(None, first), (None, second), (3, third), (7, None), (7, "x y z")}
+    assert len(kept) == 5
+
+
 def test_long_posting_lists_find_the_same_groups(monkeypatch):
     rng = np.random.default_rng(5)
     flips = np.array([sum(1 << int(b) for b in rng.choice(32, 4, replace=False)) for _ in range(400)], np.uint64)
