@@ -6,9 +6,10 @@ that vector separates toxic from other passages. Embeddings and softmax are
 trained jointly. Because words share n-gram vectors, unseen inflections and
 misspellings score like the words they resemble.
 
-A few insults in a long text vanish in its mean, so a text is cut into short
-passages and scores as its most toxic passage does. Training knows labels of
-whole texts only: each step corrects the highest-scoring passage of each text.
+A few insults in a long text vanish in its mean, so a text scores as its most
+toxic passage does. A passage starts at every word, so none of them splits what
+stands together. Training knows labels of whole texts only: each step corrects
+the highest-scoring passages of each text.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import map_batches, texts_of
 
+#: A power of two.
 PASSAGE_WORDS = 16
 DIMENSIONS = 6
 #: Shortest and longest n-gram; a word's ends count as characters.
@@ -39,8 +41,9 @@ _WORD = re.compile(r"\w+")
 
 
 def words_of(text: str) -> list[str]:
-    """Lower-case words; a text without any has one empty word."""
-    return _WORD.findall(text.lower()) or [""]
+    """Lower-case words; a text shorter than a passage is filled up with empty ones."""
+    words = _WORD.findall(text.lower())
+    return words + [""] * (PASSAGE_WORDS - len(words))
 
 
 def ngrams_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -90,17 +93,29 @@ class ToxicityModel:
         docs = [words_of(text) for text in texts]
         odds = self.word_odds([word for doc in docs for word in doc])
         starts, first = passages_of([len(doc) for doc in docs])
-        worst = np.maximum.reduceat(np.add.reduceat(odds, starts) / PASSAGE_WORDS, first)
+        worst = np.maximum.reduceat(passage_sums(odds)[starts] / PASSAGE_WORDS, first)
         return 1 / (1 + np.exp(-np.clip(worst + self.bias, -50, 50)))
 
 
 def passages_of(lengths: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """Where passages start in the texts' joined words, and each text's first passage."""
     offsets = np.cumsum([0, *lengths])
-    starts = [np.arange(at, at + n, PASSAGE_WORDS) for at, n in zip(offsets, lengths)]
+    starts = [np.arange(at, at + n - PASSAGE_WORDS + 1) for at, n in zip(offsets, lengths)]
     return np.concatenate(starts), np.cumsum([0, *map(len, starts)])[:-1]
 
 
+def passage_sums(values: np.ndarray) -> np.ndarray:
+    """The sum of a passage's values from each position on.
+
+    Sums double in reach, so a passage has the same sum wherever it stands.
+    """
+    reach = 1
+    while reach < PASSAGE_WORDS:
+        values = values[:-reach] + values[reach:]
+        reach *= 2
+    return values
+
+
 def log_odds(toxic: np.ndarray, seen: np.ndarray, label: np.ndarray, prior: float = 10.0) -> np.ndarray:
     """How much likelier an n-gram is in toxic texts, drawn to 0 by ``prior`` average texts."""
     average = label.mean()
@@ -121,7 +136,8 @@ def train(texts: list[str], toxic: list[int], steps: int = 150, seed: int = 7) -
     tokens = np.concatenate(docs)
     passage_starts, doc_starts = passages_of([len(doc) for doc in docs])
     doc_of_passage = np.repeat(np.arange(len(docs)), np.diff(np.append(doc_starts, len(passage_starts))))
-    passage_of_token = np.repeat(np.arange(len(passage_starts)), np.diff(np.append(passage_starts, len(tokens))))
+    # Passages by their start, with room for those that would start before the first or end after the last word.
+    of_start = np.zeros(len(tokens) + PASSAGE_WORDS - 1)
 
     gram_of, word_of = ngrams_of(list(vocabulary))
     share = 1 / np.bincount(word_of)[word_of]
@@ -155,15 +171,15 @@ def train(texts: list[str], toxic: list[int], steps: int = 150, seed: int = 7) -
         # is one number per word times the difference of the class weights.
         direction = softmax[:, 1] - softmax[:, 0]
         word_odds = np.bincount(word_of, (vectors @ direction)[gram_of] * share, len(vocabulary))
-        passage_odds = np.add.reduceat(word_odds[tokens], passage_starts) / PASSAGE_WORDS
+        passage_odds = passage_sums(word_odds[tokens])[passage_starts] / PASSAGE_WORDS
         top = np.maximum.reduceat(passage_odds, doc_starts)
         # At first all passages of a text count alike, later the worst one.
         pull = np.exp(passage_odds - top[doc_of_passage])
         pull /= np.add.reduceat(pull, doc_starts)[doc_of_passage]
         pooled = np.add.reduceat(pull * passage_odds, doc_starts) + bias[1] - bias[0]
         error = (1 / (1 + np.exp(-np.clip(pooled, -50, 50))) - label) * weight
-        of_passage = pull * error[doc_of_passage] / PASSAGE_WORDS
-        of_word = np.bincount(tokens, of_passage[passage_of_token], len(vocabulary))
+        of_start[passage_starts + PASSAGE_WORDS - 1] = pull * error[doc_of_passage] / PASSAGE_WORDS
+        of_word = np.bincount(tokens, passage_sums(of_start), len(vocabulary))
         of_gram = np.bincount(gram_of, of_word[word_of] * share, len(used))
         toward = vectors.T @ of_gram
         gradients = [np.outer(of_gram * lean**2, direction), np.stack([-toward, toward], axis=1), np.array([-1, 1]) * error.sum()]

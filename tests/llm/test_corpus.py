@@ -253,6 +253,16 @@ def test_toxicity_of_unseen_spellings():
     assert (toxicity.train([], []).scores(["a"]) < 0.5).all()
 
 
+def test_toxic_words_weigh_the_same_at_every_place():
+    # Two made-up insults that only together make a text toxic.
+    odds = np.zeros(toxicity.BUCKETS, np.float32)
+    odds[toxicity.ngrams_of(["grobnik", "snarfel"])[0]] = 40
+    model = toxicity.ToxicityModel(odds, -4.0)
+    assert model.scores(["a " * 40 + "grobnik" + " a" * 40])[0] < 0.5
+    texts = ["a " * before + "grobnik snarfel" + " a" * after for before in range(40) for after in (0, 30)]
+    assert model.scores(texts) == pytest.approx(1 / (1 + np.exp(-1.0)))
+
+
 def test_pipeline_stages_keep_columns(spark, docs):
     rows = docs
     for name, stage in corpus_pipeline.STAGES:
