@@ -12,7 +12,9 @@ fits no machine, so it is built where matches can be:
 2. Pieces meet by anchor. A piece that an earlier document has as a whole is
    repeated; one whose anchor no other piece has is new.
 3. For pieces that share an anchor but differ, the suffix order of their bytes
-   decides about each 50-byte string.
+   decides about each 50-byte string. An anchor with too many pieces for one
+   task, such as a common line in ever other surroundings, is not sorted: the
+   earliest document of each of its strings is aggregated instead.
 """
 
 from __future__ import annotations
@@ -31,8 +33,12 @@ LENGTH = 50
 ANCHOR = 16
 #: Strings handled at once, to bound memory for very long texts.
 SLICE = 1 << 20
-#: Pieces whose bytes are sorted at once; an anchor's pieces stay together.
+#: Pieces whose bytes are sorted at once. An anchor's pieces stay together, and
+#: one with more than this is not sorted.
 SORTED_PIECES = 20_000
+#: One document in so many is looked at for common anchors, and an anchor is
+#: common if one in ``COMMON`` of these has it, and ``LEAST_SEEN`` at least.
+SAMPLED, COMMON, LEAST_SEEN = 64, 100, 8
 _ODD = 0x9E3779B97F4A7C15
 _POWERS = np.cumprod(np.full(SLICE + LENGTH, _ODD, np.uint64))
 _INVERSES = np.cumprod(np.full(SLICE + LENGTH, pow(_ODD, -1, 1 << 64), np.uint64))
@@ -62,13 +68,25 @@ def pieces(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
-def find_pieces(docs: DataFrame) -> DataFrame:
-    """(anchor, piece, place, at, strings, known) of every text's pieces.
+def common_anchors(docs: DataFrame) -> np.ndarray:
+    """Anchors that a large share of the documents has, in order.
+
+    They only decide which way pieces take, so a sample is enough.
+    """
+    sample = docs.where(F.pmod(F.xxhash64("place"), F.lit(SAMPLED)) == 0)
+    least = max(LEAST_SEEN, sample.count() // COMMON)
+    seen = find_pieces(sample, np.zeros(0, np.int64)).where("state = 0").groupBy("anchor").count()
+    return np.array(sorted(row.anchor for row in seen.where(F.col("count") >= least).collect()), np.int64)
+
+
+def find_pieces(docs: DataFrame, common: np.ndarray) -> DataFrame:
+    """(anchor, piece, place, at, strings, state) of every text's pieces.
 
     ``place`` orders the documents. Of equal pieces in one batch only the
     earliest document's can be new, so the others are known to be repeated at
-    once. They travel under their own place, which leaves few rows for a
-    passage that a large share of the corpus has.
+    once (state 1). They travel under their own place, which leaves few rows for
+    a passage that a large share of the corpus has. Pieces with a ``common``
+    anchor (state 2) travel under their own hash, so that they spread.
     """
 
     def start():
@@ -81,31 +99,36 @@ def find_pieces(docs: DataFrame) -> DataFrame:
             new = np.append(True, (np.diff(anchor[order]) != 0) | (np.diff(piece[order]) != 0))[: len(order)]
             first = np.empty_like(place)
             first[order] = place[order][np.flatnonzero(new)][np.cumsum(new) - 1]
-            known = place > first
+            state = np.where(place > first, 1, np.where(np.isin(anchor, common), 2, 0))
             return {
-                "anchor": np.where(known, place, anchor),
+                "anchor": np.choose(state, [anchor, place, piece]),
                 "piece": piece,
                 "place": place,
                 "at": at,
                 "strings": strings,
-                "known": known,
+                "state": state,
             }
 
         return run
 
-    schema = "anchor long, piece long, place long, at int, strings int, known boolean"
+    schema = "anchor long, piece long, place long, at int, strings int, state int"
     return map_batches(docs.select("place", "text"), start, schema)
 
 
 def judged(found: DataFrame) -> DataFrame:
-    """(place, at, strings, anchor) of the pieces that are repeated or, with an anchor, may be so in part."""
+    """(place, at, strings, repeated, anchor) of the pieces that are repeated or may be so in part.
+
+    Those that may be so in part have an anchor if its pieces can be sorted together.
+    """
     same, near = Window.partitionBy("anchor", "piece"), Window.partitionBy("anchor")
     differ = (F.min("piece").over(near) != F.max("piece").over(near)) & (F.min("place").over(near) != F.max("place").over(near))
-    repeated = F.col("known") | (F.col("place") > F.min("place").over(same))
+    repeated = (F.col("state") == 1) | (F.col("place") > F.min("place").over(same))
+    common = F.col("state") == 2
+    sortable = ~common & (F.count("*").over(near) <= SORTED_PIECES)
     return (
-        found.select("place", "at", "strings", "anchor", repeated.alias("repeated"), differ.alias("differ"))
-        .where("repeated OR differ")
-        .select("place", "at", "strings", F.when(~F.col("repeated"), F.col("anchor")).alias("anchor"))
+        found.select("place", "at", "strings", "anchor", repeated.alias("repeated"), (common | differ).alias("open"), sortable.alias("sortable"))
+        .where("repeated OR open")
+        .select("place", "at", "strings", "repeated", F.when(~F.col("repeated") & F.col("sortable"), F.col("anchor")).alias("anchor"))
     )
 
 
@@ -182,6 +205,16 @@ def settle(open_pieces: DataFrame) -> DataFrame:
     return open_pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, schema)
 
 
+def settle_by_string(open_pieces: DataFrame) -> DataFrame:
+    """What ``settle`` returns, one string a row, however many pieces share an anchor."""
+    steps = F.explode(F.sequence(F.lit(0), F.length("bytes") - LENGTH))
+    strings = open_pieces.select("place", "at", "bytes", steps.alias("step")).select(
+        "place", (F.col("at") + F.col("step")).alias("at"), F.substring("bytes", F.col("step") + 1, LENGTH).alias("string")
+    )
+    earliest = strings.groupBy("string").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
+    return strings.join(earliest, "string").where("place > first").select("place", "at", F.lit(1).alias("strings"))
+
+
 def compressed(docs: DataFrame) -> DataFrame:
     """(place, doc_id, packed): the texts made small for the way to another task."""
 
@@ -205,8 +238,8 @@ def marked_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     session_of(docs)
     unnamed = F.shiftright(F.xxhash64(F.coalesce("text", F.lit(""))), 2).bitwiseOR(F.lit(1 << 62))
     placed = texts_of(docs.withColumn("place", F.coalesce("doc_id", F.abs(unnamed))), "place", "doc_id")
-    marks = written(judged(find_pieces(placed)), "repeated-pieces")
-    wanted = marks.where("anchor IS NOT NULL").groupBy("place").agg(F.collect_list(F.struct("anchor", "at", "strings")).alias("open"))
+    marks = written(judged(find_pieces(placed, common_anchors(placed))), "repeated-pieces")
+    wanted = marks.where("NOT repeated").groupBy("place").agg(F.collect_list(F.struct("anchor", "at", "strings")).alias("open"))
     packed = compressed(placed)
 
     def start():
@@ -224,8 +257,9 @@ def marked_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         return run
 
     rows = packed.select("place", "packed").join(wanted, "place")
-    settled = settle(map_batches(rows, start, "anchor long, place long, at int, bytes binary"))
-    every = marks.where("anchor IS NULL").select("place", "at", "strings").union(settled)
+    parts = written(map_batches(rows, start, "anchor long, place long, at int, bytes binary"), "open-pieces")
+    settled = settle(parts.where("anchor IS NOT NULL")).union(settle_by_string(parts.where("anchor IS NULL")))
+    every = marks.where("repeated").select("place", "at", "strings").union(settled)
     return packed, every.groupBy("place").agg(F.collect_list(F.struct("at", "strings")).alias("marks"))
 
 

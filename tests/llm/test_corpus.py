@@ -192,7 +192,7 @@ def test_sequences_are_gapless_and_full(docs, empty):
     assert packing.packed(empty, definition).count() == 0
 
 
-def test_repeated_passages_equal_brute_force(docs, empty):
+def assert_removal_equals_brute_force(docs):
     texts = {row.doc_id: (row.text or "").encode() for row in docs.collect()}
     first = {}
     for i in sorted(texts):
@@ -205,9 +205,31 @@ def test_repeated_passages_equal_brute_force(docs, empty):
         spans = sum(at - 1 not in gone for at in gone)
         assert (row.n_bytes, row.n_removed, row.n_spans) == (len(data), len(gone), spans)
         assert row.kept_sha256 == hashlib.sha256(kept).hexdigest()
+
+
+def test_repeated_passages_equal_brute_force(docs, empty):
+    assert_removal_equals_brute_force(docs)
     assert repeated_text.removal_report(empty).count() == 0
 
 
+@pytest.mark.parametrize("sampled", [1, 1 << 40])
+def test_common_line_in_other_surroundings_is_not_sorted_in_one_task(spark, monkeypatch, sampled):
+    monkeypatch.setattr(repeated_text, "SORTED_PIECES", 20)
+    monkeypatch.setattr(repeated_text, "SAMPLED", sampled, raising=False)
+    line = prose(1, 14)
+    rows = [(i, f"{prose(100 + i, 12)} {line} {prose(300 + i, 12)}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    sorted_together, settle = [], repeated_text.settle
+
+    def counted(pieces):
+        sorted_together.extend(row["count"] for row in pieces.groupBy("anchor").count().collect())
+        return settle(pieces)
+
+    monkeypatch.setattr(repeated_text, "settle", counted)
+    assert_removal_equals_brute_force(docs)
+    assert max(sorted_together, default=0) <= 20
+
+
 def test_fingerprints_know_edits_from_neighbours(docs, empty):
     texts = {row.doc_id: row.text or "" for row in docs.collect()}
     rows = {row.doc_id: row for row in fingerprints.compare_with_edits(docs).collect()}
