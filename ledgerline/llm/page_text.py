@@ -33,6 +33,8 @@ MARGIN_NAMES = set(
     "masthead menu modal nav navbar navigation newsletter notice popup promo related replies share sharing sidebar "
     "social sponsor sponsored subscribe widget".split()
 )
+#: Elements whose names tell about the page, such as "has-sidebar", not about a part of it.
+WHOLE = {"html", "body", "main", "article"}
 
 #: words, link share, words before, link share before, words after, link share
 #: after, in an article, in a margin; then 1 for a block of the main text.
@@ -76,12 +78,19 @@ LABELLED_BLOCKS = [
 
 
 class BlockReader(HTMLParser):
-    """Collects (text, words in links, in an article, in a margin) of a page's blocks."""
+    """Collects (text, words in links, in an article, in a margin) of a page's blocks.
+
+    An element named like a margin is none if the article turns out to be in it.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int, int]] = []
-        self.open: list[tuple[str, int, int, int]] = [("", 0, 0, 0)]  # element, hidden, in an article, in a margin
+        self.found: list[tuple[str, int, int, int, frozenset[int]]] = []
+        # Element, hidden, in an article, in a margin, numbers of the elements around that are named like one.
+        self.open: list[tuple[str, int, int, int, frozenset[int]]] = [("", 0, 0, 0, frozenset())]
+        self.named = 0
+        self.wrappers: frozenset[int] = frozenset()
+        self.has_main = self.has_prose = False
         self.parts: list[str] = []
         self.linked = 0
         self.in_link = False
@@ -89,9 +98,12 @@ class BlockReader(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((text, self.linked, *self.open[-1][2:]))
+            self.found.append((text, self.linked, *self.open[-1][2:]))
         self.parts, self.linked = [], 0
 
+    def blocks(self) -> list[tuple[str, int, int, int]]:
+        return [(text, linked, article, int(margin or bool(named - self.wrappers))) for text, linked, article, margin, named in self.found]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
             self.in_link = True
@@ -103,18 +115,30 @@ class BlockReader(HTMLParser):
         self.in_link = False
         if tag in VOID:
             return
-        _, hidden, article, margin = self.open[-1]
+        _, hidden, article, margin, named = self.open[-1]
         names = {
             word
             for name, value in attrs
             if name in ("class", "id", "role") and value
             for word in value.lower().replace("-", " ").replace("_", " ").split()
         }
+        main = tag == "main" or any(name in ("id", "role") and value == "main" for name, value in attrs)
+        if main and not self.has_main:
+            self.has_main, self.has_prose, self.wrappers = True, False, named
+        elif tag == "article" and not self.has_prose and not margin:
+            # After prose, an article in a margin is a comment or a teaser.
+            self.wrappers |= named
+            self.has_prose = True
         article = int(article or tag in ("article", "main") or "main" in names)
-        margin = int(margin or tag in MARGINS or (tag == "header" and not article) or bool(names & MARGIN_NAMES))
+        margin = int(margin or tag in MARGINS or (tag == "header" and not article))
+        if names & MARGIN_NAMES and not main and tag not in WHOLE:
+            self.named += 1
+            named |= {self.named}
+        if tag == "p" and article and not margin and named <= self.wrappers:
+            self.has_prose = True
         if tag == "p" and self.open[-1][0] == "p":
             self.open.pop()
-        self.open.append((tag, int(hidden or tag in HIDDEN), article, margin))
+        self.open.append((tag, int(hidden or tag in HIDDEN), article, margin, named))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -140,7 +164,7 @@ def read_blocks(html: str) -> list[tuple[str, int, int, int]]:
     reader.feed(html)
     reader.close()
     reader.end_block()
-    return reader.blocks
+    return reader.blocks()
 
 
 def features(blocks: list[tuple[str, int, int, int]]) -> np.ndarray:

@@ -263,6 +263,24 @@ def test_article_without_the_rest(spark):
     assert got == {1: (text, len(text)), 2: ("", 0), 3: ("", 0)}
 
 
+@pytest.mark.parametrize(
+    "before, after",
+    [
+        ('<body class="has-sidebar"><article>', "</article>"),
+        ('<main class="no-sidebar">', "</main>"),
+        ('<article class="post comments-open">', "</article>"),
+        ('<div class="with-sidebar"><article>', "</article></div>"),
+        ('<main><div class="with-sidebar"><article>', "</article></div></main>"),
+        ('<div class="with-sidebar"><div role="main">', "</div></div>"),
+    ],
+)
+def test_names_of_wrappers_keep_the_article(before, after):
+    text = "A long enough first paragraph of the article"
+    comments = '<div class="comments"><article><p>Nice one, thanks a lot for it</p></article></div>'
+    page = f"{before}<p>{text}</p>{comments}{after}{comments}"
+    assert page_text.main_text(page, page_text.block_tree()) == text
+
+
 def test_toxicity_of_unseen_spellings():
     # A made-up insult in many spellings stands for a toxic vocabulary.
     endings = ["", "s", "er", "ing", "ish", "o", "ed", "y", "ness", "ly"]
