@@ -3,8 +3,9 @@
 A fingerprint has 64 bits, eight bytes at fixed positions. Two fingerprints
 that differ in at most three bits agree in at least five bytes. An inverted
 index over positional bytes finds such pairs: fingerprints meet in a posting
-list, the bytes each pair shares there are tallied, pairs below five are
-dropped and the rest are verified bit by bit.
+list, where short lists compare every pair bit by bit and long ones look up the
+values within three bits. Shared bytes need no count beforehand: a pair within
+three bits always has five.
 
 A list for a single byte would hold 1/256 of the corpus, so a list's key is
 four bytes at once. The fourteen sets of four positions used as keys are those
@@ -90,7 +91,7 @@ def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
 
 
 def link_pairs(bits: np.ndarray, root: np.ndarray, members: np.ndarray) -> None:
-    """Tally and verify every pair among ``members``."""
+    """Link every pair among ``members`` within ``MAX_BITS``."""
     own = bits[members]
     for first in range(0, len(own), 256):
         differing = own[first : first + 256, None] ^ own[None, first:]
