@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
+    block_repeats,
     fingerprints,
+    lexical_search,
     near_duplicates,
     packing,
     page_text,
@@ -90,3 +92,16 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages that an earlier one has."""
     return repeated_text.removal_report(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each item of the table ``benchmark`` best."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    found = lexical_search.best_documents(docs, items)
+    return found.select("item_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")
+
+
+def repeated_word_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages of an earlier one, and a digest of the others."""
+    kept = block_repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
