@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import map_batches, session_of, texts_of, written
-from ledgerline.llm.tokens import Encoder
+from ledgerline.llm.tokens import encoder_of
 
 SEQUENCE = 2048
 STEP = 64
@@ -111,7 +111,7 @@ def token_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
     """(doc_id, start, length, ids_crc32, doc_tokens) of every piece of every text."""
 
     def start():
-        encoder = Encoder(tokenizer)
+        encoder = encoder_of(tokenizer)
 
         def run(batch):
             out = {"doc_id": [], "start": [], "length": [], "ids_crc32": [], "doc_tokens": []}

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import map_batches, session_of, texts_of
-from ledgerline.llm.tokens import Encoder
+from ledgerline.llm.tokens import encoder_of
 
 BLOCK_IDS = 1 << 16
 
@@ -57,7 +57,7 @@ def write_store(docs: DataFrame, tokenizer: str, path: str) -> None:
     ordered = texts_of(docs, "doc_id").repartitionByRange(*order).sortWithinPartitions(*order)
 
     def start():
-        encoder, part, before = Encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, before = encoder_of(tokenizer), TaskContext.get().partitionId(), 0
 
         def run(batch):
             nonlocal before
