@@ -27,7 +27,7 @@ _PIECE = re.compile(r"[!-~\w](?:.*[!-~\w])?", re.DOTALL)
 #: Letters or digits, then punctuation. These are words of their own to a tokenizer, and so is a single line break.
 _WORD_AND_MARKS = re.compile(r"(\w*?)([!-/:-@\[-`{-~]*)")
 #: Remembered pieces; when there are more, all are forgotten.
-KNOWN_PIECES = 1_000_000
+KNOWN_PIECES = 2_000_000
 #: New words encoded as one text.
 JOINED_WORDS = 64
 
