@@ -9,6 +9,7 @@ tells blocks of the article from the rest.
 
 from __future__ import annotations
 
+import re
 from functools import cache
 from html.parser import HTMLParser
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.batches import map_batches
 
 #: Elements whose text is never shown as prose.
-HIDDEN = {"head", "script", "style", "noscript", "template", "svg", "iframe", "select", "button", "textarea", "object"}
+HIDDEN = {"head", "title", "script", "style", "noscript", "template", "svg", "iframe", "select", "button", "textarea", "object"}
 #: Elements that stand within a line of text.
 INLINE = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
@@ -27,12 +28,21 @@ INLINE = set(
 )
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 MARGINS = {"nav", "footer", "aside", "form", "menu", "dialog"}
+#: What a head may contain; anything else begins the body, also without end tag of the head.
+IN_HEAD = {"title", "meta", "link", "style", "script", "base", "noscript", "template"}
 #: Words in class, id or role that name a part beside the article.
 MARGIN_NAMES = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "masthead menu modal nav navbar navigation newsletter notice popup promo related replies share sharing sidebar "
     "social sponsor sponsored subscribe widget".split()
 )
+#: Words that may stand beside these in a name, as in "comment-list". With any
+#: other, as in "social-history", a name tells about the content.
+BESIDE_NAMES = set(
+    "area bar block body bottom box button buttons container content end feed footer form global group header icons "
+    "inner inline item items left link links list main outer page post posts right row section side site slot "
+    "small text thread top unit wide wrap wrapper".split()
+)
 #: Elements whose names tell about the page, such as "has-sidebar", not about a part of it.
 WHOLE = {"html", "body", "main", "article"}
 
@@ -44,6 +54,11 @@ LABELLED_BLOCKS = [
     (2, 0.0, 45, 0.0, 70, 0.0, 1, 0, 1),
     (35, 0.1, 2, 0.0, 12, 0.0, 1, 0, 1),
     (4, 1.0, 30, 0.0, 50, 0.0, 1, 0, 1),
+    (6, 1.0, 5, 1.0, 4, 1.0, 1, 0, 0),
+    (2, 1.0, 40, 0.0, 3, 1.0, 1, 0, 0),
+    (3, 1.0, 2, 1.0, 70, 0.0, 1, 0, 0),
+    (9, 1.0, 60, 0.0, 0, 0.0, 1, 0, 0),
+    (2, 1.0, 3, 1.0, 0, 0.0, 1, 0, 0),
     (120, 0.02, 40, 0.0, 14, 0.0, 1, 0, 1),
     (1, 0.0, 8, 0.0, 14, 0.1, 1, 0, 1),
     (15, 0.0, 60, 0.0, 12, 0.1, 1, 0, 1),
@@ -53,13 +68,17 @@ LABELLED_BLOCKS = [
     (10, 0.0, 6, 0.0, 100, 0.0, 1, 0, 1),
     (12, 0.0, 3, 0.0, 4, 0.0, 1, 0, 1),
     (5, 0.0, 2, 1.0, 3, 0.0, 1, 0, 1),
-    (16, 0.8, 12, 0.0, 9, 1.0, 1, 0, 1),
+    (16, 0.6, 12, 0.0, 9, 1.0, 1, 0, 1),
     (1, 0.0, 1, 0.0, 0, 0.0, 1, 0, 1),
     (90, 0.01, 6, 0.3, 75, 0.0, 0, 0, 1),
     (45, 0.05, 90, 0.0, 30, 0.0, 0, 0, 1),
     (22, 0.0, 60, 0.1, 3, 1.0, 0, 0, 1),
+    (45, 0.0, 70, 0.0, 0, 0.0, 0, 0, 1),
+    (19, 0.0, 30, 0.0, 0, 0.0, 0, 0, 1),
     (8, 0.0, 4, 1.0, 75, 0.0, 0, 0, 1),
     (6, 0.0, 80, 0.0, 66, 0.0, 0, 0, 1),
+    (6, 0.0, 1, 0.0, 20, 0.0, 0, 0, 1),
+    (5, 0.0, 3, 1.0, 24, 0.0, 0, 0, 1),
     (1, 1.0, 0, 0.0, 1, 1.0, 0, 1, 0),
     (1, 1.0, 1, 1.0, 7, 0.0, 0, 1, 0),
     (7, 0.0, 1, 1.0, 9, 0.0, 0, 1, 0),
@@ -69,6 +88,8 @@ LABELLED_BLOCKS = [
     (25, 0.0, 30, 0.1, 14, 0.0, 1, 1, 0),
     (80, 0.0, 25, 0.0, 60, 0.0, 1, 1, 0),
     (5, 1.0, 3, 1.0, 4, 1.0, 0, 0, 0),
+    (1, 0.0, 2, 1.0, 80, 0.0, 0, 0, 0),
+    (2, 0.0, 1, 1.0, 9, 0.0, 0, 0, 0),
     (12, 0.9, 5, 1.0, 6, 0.8, 0, 0, 0),
     (3, 0.0, 4, 1.0, 5, 1.0, 0, 0, 0),
     (6, 0.0, 3, 0.0, 2, 0.0, 0, 0, 0),
@@ -93,7 +114,7 @@ class BlockReader(HTMLParser):
         self.has_main = self.has_prose = False
         self.parts: list[str] = []
         self.linked = 0
-        self.in_link = False
+        self.in_link = self.in_head = False
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -113,15 +134,13 @@ class BlockReader(HTMLParser):
             return
         self.end_block()
         self.in_link = False
+        if self.in_head and tag not in IN_HEAD:
+            self.handle_endtag("head")
+        self.in_head = tag == "head" or (self.in_head and tag in IN_HEAD)
         if tag in VOID:
             return
         _, hidden, article, margin, named = self.open[-1]
-        names = {
-            word
-            for name, value in attrs
-            if name in ("class", "id", "role") and value
-            for word in value.lower().replace("-", " ").replace("_", " ").split()
-        }
+        names = {word for name, value in attrs if name in ("class", "id", "role") and value for word in value.lower().split()}
         main = tag == "main" or any(name in ("id", "role") and value == "main" for name, value in attrs)
         if main and not self.has_main:
             self.has_main, self.has_prose, self.wrappers = True, False, named
@@ -131,7 +150,7 @@ class BlockReader(HTMLParser):
             self.has_prose = True
         article = int(article or tag in ("article", "main") or "main" in names)
         margin = int(margin or tag in MARGINS or (tag == "header" and not article))
-        if names & MARGIN_NAMES and not main and tag not in WHOLE:
+        if any(map(names_margin, names)) and not main and tag not in WHOLE:
             self.named += 1
             named |= {self.named}
         if tag == "p" and article and not margin and named <= self.wrappers:
@@ -140,6 +159,10 @@ class BlockReader(HTMLParser):
             self.open.pop()
         self.open.append((tag, int(hidden or tag in HIDDEN), article, margin, named))
 
+    def parse_html_declaration(self, i: int) -> int:
+        """Skip what begins with ``<![``, which HTML has no meaning for."""
+        return self.parse_bogus_comment(i) if self.rawdata.startswith("<![", i) else super().parse_html_declaration(i)
+
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.in_link = False
@@ -159,9 +182,26 @@ class BlockReader(HTMLParser):
                 self.linked += len(data.split())
 
 
+def names_margin(name: str) -> bool:
+    """Whether a class, id or role names a part beside the article."""
+    words = {word for word in re.split(r"[-_\d]+", name) if word}
+    return bool(words & MARGIN_NAMES) and words <= MARGIN_NAMES | BESIDE_NAMES
+
+
+def closed(html: str) -> str:
+    """The page without comments and tags that begin but never end.
+
+    The parser would look for their end from each start anew.
+    """
+    last = html.rfind("-->") + 3 if "-->" in html else 0
+    html = html[:last] + html[last:].replace("<!--", "")
+    last = html.rfind(">") + 1
+    return html[:last] + re.sub(r"<[a-zA-Z/!?].*", "", html[last:], flags=re.DOTALL)
+
+
 def read_blocks(html: str) -> list[tuple[str, int, int, int]]:
     reader = BlockReader()
-    reader.feed(html)
+    reader.feed(closed(html))
     reader.close()
     reader.end_block()
     return reader.blocks()

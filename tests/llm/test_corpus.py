@@ -25,6 +25,7 @@ from ledgerline.llm import (
     tokens,
     toxicity,
 )
+from ledgerline.llm.batches import map_batches
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, part string, row string"
 WORDS = "the of and river stone light under morning paper window seven quiet garden letter bridge winter".split()
@@ -157,6 +158,35 @@ def test_ids_equal_the_tokenizers(name):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == want
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_composed_pieces_equal_the_tokenizers(name, monkeypatch):
+    # Letters that change with their neighbours, line breaks and marks, joined at random.
+    pieces = ["The", "don't", "s'", "'re", "\n", "\n\n", " ", " ", " ", "ñandú", "x1", "²", "__", "***", "“", "İ", "ΑΣ"]
+    pieces += ["\ufb1d", "ﬁ", "한", "\u1112", "\u1161", "<|endoftext|>", "\r\n", ".", "\x85"]
+    monkeypatch.setattr(tokens, "KNOWN_PIECES", 500)
+    definition, rng = tokens.tokenizer_text(name), random.Random(4)
+    plain, encoder = Tokenizer.from_str(definition), tokens.encoder_of(definition)
+    for _ in range(20):
+        texts = ["".join(rng.choices(pieces, k=rng.randint(0, 14))) for _ in range(300)]
+        want = [[*one.ids, 1] for one in plain.encode_batch(texts, add_special_tokens=False)]
+        special = ["<|endoftext|>" in text for text in texts]
+        got = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)]
+        assert [ids for ids, named in zip(got, special) if not named] == [ids for ids, named in zip(want, special) if not named]
+
+
+def test_encoder_outlives_a_task(spark):
+    definition = tokens.tokenizer_text("byte_bpe_50k.json")
+
+    def start():
+        encoder = tokens.encoder_of(definition)
+        seen = len(encoder.known)
+        return lambda batch: {"seen": [seen] * len(encoder.encode(batch.column("text").to_pylist()))}
+
+    docs = spark.createDataFrame([("one two three",)] * 4, "text string").coalesce(1)
+    map_batches(docs, start, "seen long").collect()
+    assert all(row.seen > 0 for row in map_batches(docs, start, "seen long").collect())
+
+
 def encoded(docs, name):
     encoder = tokens.Encoder(tokens.tokenizer_text(name))
     return {row.doc_id: encoder.encode([row.text or ""])[0] for row in docs.collect()}
@@ -243,6 +273,15 @@ def test_fingerprints_know_edits_from_neighbours(docs, empty):
     assert fingerprints.compare_with_edits(empty).count() == 0
 
 
+def test_edits_of_monotonous_and_short_texts_are_known():
+    texts = ["same line\n" * 40, "ab " * 70, prose(1, 9), "x" * 300, prose(2, 40) + "na " * 400]
+    for text in texts:
+        for following in (prose(11, 400), "another line\n" * 90):
+            own, other = fingerprints.filters_of(text), fingerprints.filters_of(following)
+            edited = fingerprints.filters_of(fingerprints.edited_text(text, following))
+            assert fingerprints.likeness(own, edited) > max(0.2, fingerprints.likeness(own, other))
+
+
 def test_entropy_of_windows():
     data = np.frombuffer(prose(9, 60).encode(), np.uint8)
     for at, bits in enumerate(fingerprints.entropies(data)):
@@ -281,6 +320,40 @@ def test_names_of_wrappers_keep_the_article(before, after):
     assert page_text.main_text(page, page_text.block_tree()) == text
 
 
+PROSE = "A long enough paragraph of the article with as many words as people write when they have something to say"
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<article><p>x <![ y</p></article>", "x"),
+        ("<html><head><title>T</title><body><article><p>@</article>", "@"),
+        ("<article><p>@</p><section class='social-history'>@</section><h2 id=related-work>Related work</h2>@</article>", "@\n@\nRelated work\n@"),
+        ("<title>T</title><ul><li><a>Home</a><li><a>About us</a><li>Contact</ul><h1>Heading of the whole page</h1><p>@<p>@", "Heading of the whole page\n@\n@"),
+        ("<article><p>@</p><ul><li><a>Home</a><li><a>About us</a></ul><p><a>One</a> <a>Two</a></p></article>", "@"),
+        ("<article><p>@</p><div class='comment-list'>@</div><div id=ad-300>@</div></article>", "@"),
+        ("<article><p>@</p><!-- x <p>@</p></article>", "@\nx\n@"),
+    ],
+)
+def test_articles_of_untidy_pages(page, text):
+    assert page_text.main_text(page.replace("@", PROSE), page_text.block_tree()) == text.replace("@", PROSE)
+
+
+def test_broken_markup_is_read_in_linear_time(spark):
+    parts = ["<", "<!", "<!--", "-->", "<![", "]]>", "<![CDATA[", "<?", "</", "<a ", "<p>", "</p>", "<article>", "<head>", "<script>"]
+    parts += ["</script>", "<textarea>", "&", "&#x", "&#999999999999;", "&amp", ">", "'", '"', "=", "é", " ", "\n", "\0", "<a href='", "<svg>"]
+    rng = random.Random(2)
+    for _ in range(3000):
+        page_text.main_text("".join(rng.choices(parts, k=rng.randint(1, 25))), page_text.block_tree())
+    # Minutes each, if every start were looked up to the end.
+    for part in parts:
+        page_text.main_text(part * 100_000, page_text.block_tree())
+    rows = [(1, "u", "<article><p>x"), (1, "u", "<article><p>x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert [tuple(row) for row in page_text.extract_text(pages).collect()] == [(1, "u", "x", 1)] * 2
+    assert page_text.extract_text(pages.limit(0)).count() == 0
+
+
 def test_toxicity_of_unseen_spellings():
     # A made-up insult in many spellings stands for a toxic vocabulary.
     endings = ["", "s", "er", "ing", "ish", "o", "ed", "y", "ness", "ly"]
