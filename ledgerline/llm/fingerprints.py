@@ -3,9 +3,12 @@
 Every window of 64 bytes has an entropy. Most windows of a text have a middling
 one, so windows far from it are rare and mark a text well. Within each run of
 64 neighbouring windows the rarest gets a vote, and windows with enough votes
-are the text's features. Their hashes go into a chain of Bloom filters, each
-with a limited number of features. Two fingerprints are as alike as their
-filters' common bits exceed what chance gives.
+are the text's features. So are some short pieces, spread over every text in
+the same way, because short and monotonous texts have few rare windows.
+
+Hashes of the features go into a chain of Bloom filters, each with a limited
+number of features. Two fingerprints are as alike as their filters' common bits
+exceed what chance gives.
 
 The scale of rarity is fixed, so fingerprints made at different times and from
 different corpora can be compared, and equal texts have equal fingerprints.
@@ -26,8 +29,8 @@ from ledgerline.llm.batches import map_batches, session_of, texts_of
 WINDOW = 64
 #: Votes that make a window a feature.
 VOTES = 16
-#: Texts with fewer features get all their pieces of this many bytes as features.
-FEW_FEATURES, PIECE = 12, 6
+#: Bytes of a piece, and of how many neighbouring pieces one is always a feature.
+PIECE, PIECES = 6, 12
 #: Entropy in bits of a common window, and below which a window says nothing.
 COMMON, LEAST = 4.2, 1.5
 FILTER_BITS, FILTER_FEATURES, HASHES = 2048, 160, 5
@@ -57,35 +60,53 @@ def entropies(data: np.ndarray) -> np.ndarray:
 def feature_hashes(data: np.ndarray) -> np.ndarray:
     """Hashes of the text's features in order, each once.
 
-    Short and monotonous texts have few rare windows, so all their pieces of a
-    few bytes are features too.
+    Short and monotonous texts have few rare windows. So in every text, one of
+    any ``PIECES`` neighbouring short pieces is a feature too, the one with the
+    least hash. Zeros behind the text let even the shortest have one.
     """
-    found = [np.zeros(0, np.uint64)]
+    hashes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for at in range(0, len(data), SLICE):
         first = max(0, at - REACH)
         part = data[first : at + SLICE + REACH]
-        if len(part) < WINDOW:
-            continue
-        bits = entropies(part)
-        dull = bits < LEAST
-        common = np.where(dull, 1 << 20, (1 << 19) - np.rint(np.abs(bits - COMMON) * 1000)).astype(np.int64)
-        rarest = (common << 32) + np.arange(len(common))
-        for reach in (1, 2, 4, 8, 16, 32):
-            if len(rarest) > reach:
-                rarest = np.minimum(rarest[reach:], rarest[:-reach])
-        votes = np.bincount(rarest & 0xFFFFFFFF, minlength=len(common))
-        own = np.flatnonzero((votes >= VOTES) & ~dull)
-        own = own[(own + first >= at) & (own + first < at + SLICE)]
-        windows = np.lib.stride_tricks.sliding_window_view(part, WINDOW)
-        for some in range(0, len(own), 4096):
-            found.append((windows[own[some : some + 4096]].astype(np.uint64) + 1) @ _POWERS)
-    if sum(map(len, found)) < FEW_FEATURES:
-        size = min(PIECE, len(data))
-        pieces = np.lib.stride_tricks.sliding_window_view(data, size) if size else np.zeros((0, 0), np.uint8)
-        for some in range(0, len(pieces), SLICE):
-            found.append(np.unique((pieces[some : some + SLICE].astype(np.uint64) + 1) @ _POWERS[:size]))
-    hashes = np.concatenate(found)
-    return hashes[np.sort(np.unique(hashes, return_index=True)[1])]
+        for own, width in ((rare_windows(part), WINDOW), (chosen_pieces(part), PIECE)):
+            own = own[(own + first >= at) & (own + first < at + SLICE)]
+            windows = np.lib.stride_tricks.sliding_window_view(np.append(part, np.zeros(WINDOW, np.uint8)), width)
+            for some in range(0, len(own), 4096):
+                hashes.append((windows[own[some : some + 4096]].astype(np.uint64) + 1) @ _POWERS[:width])
+            places.append(own + first)
+    # In the order of the text, an edit leaves the filters before it alone.
+    ordered = np.concatenate(hashes)[np.argsort(np.concatenate(places), kind="stable")]
+    return ordered[np.sort(np.unique(ordered, return_index=True)[1])]
+
+
+def rare_windows(part: np.ndarray) -> np.ndarray:
+    """Where the windows with enough votes begin."""
+    if len(part) < WINDOW:
+        return np.zeros(0, np.int64)
+    bits = entropies(part)
+    dull = bits < LEAST
+    common = np.where(dull, 1 << 20, (1 << 19) - np.rint(np.abs(bits - COMMON) * 1000)).astype(np.int64)
+    rarest = (common << 32) + np.arange(len(common))
+    for reach in (1, 2, 4, 8, 16, 32):
+        if len(rarest) > reach:
+            rarest = np.minimum(rarest[reach:], rarest[:-reach])
+    votes = np.bincount(rarest & 0xFFFFFFFF, minlength=len(common))
+    return np.flatnonzero((votes >= VOTES) & ~dull)
+
+
+def chosen_pieces(part: np.ndarray) -> np.ndarray:
+    """Where the pieces with the least hash among their neighbours begin."""
+    padded = np.append(part, np.zeros(PIECE, np.uint8)).astype(np.uint64) + np.uint64(1)
+    hashes = np.zeros(len(part), np.uint64)
+    for step in range(PIECE):
+        hashes = (hashes + padded[step : step + len(part)]) * np.uint64(0x9E3779B97F4A7C15)
+    hashes ^= hashes >> np.uint64(31)
+    # The lowest bits give the place, so that the leftmost of equals wins.
+    least = (hashes & np.uint64(-(1 << 24) & (1 << 64) - 1)) + np.arange(len(hashes), dtype=np.uint64)
+    for reach in (1, 2, 4, PIECES - 8):
+        if len(least) > reach:
+            least = np.minimum(least[:-reach], least[reach:])
+    return np.unique(least & np.uint64((1 << 24) - 1)).astype(np.int64)
 
 
 def filters_of(text: str) -> np.ndarray:
