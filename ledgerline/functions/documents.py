@@ -45,7 +45,7 @@ def parse_document(raw: Column) -> Column:
 
 def is_json(raw: Column) -> Column:
     """Whether ``raw`` is exactly one JSON value; repeated keys are allowed."""
-    both = F.from_json(_with_end(raw), "array<string>", {"allowSingleQuotes": "false"})
+    both = F.from_json(_with_end(raw), "array<string>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     return F.coalesce((F.size(both) == 2) & (F.get(both, F.lit(1)) == _END), F.lit(False))
 
 

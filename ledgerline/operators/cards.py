@@ -51,17 +51,17 @@ def flat_columns(doc: Column) -> dict[str, Column]:
     }
 
 
-def flatten(raw_df: DataFrame) -> DataFrame:
+def flatten(raw_df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Flat card view: one typed row per valid landed document, repeats included.
 
     Input columns: ``source_file``, ``raw``, ``ingested_at``. Output columns are
-    the twelve of the flat view, in order.
+    the twelve of the flat view, in order, and those named in ``keep``.
     """
     doc = F.col(_DOC)
     cols = flat_columns(doc)
     return valid_documents(raw_df).select(
-        F.col("source_file"), *[c.alias(n) for n, c in cols.items()], F.col("ingested_at")
-    ).select(*CARD_FLAT_COLUMNS)
+        F.col("source_file"), *[c.alias(n) for n, c in cols.items()], F.col("ingested_at"), *keep
+    ).select(*CARD_FLAT_COLUMNS, *keep)
 
 
 def quarantine(raw_df: DataFrame) -> DataFrame:

@@ -139,9 +139,27 @@ def _is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
+_ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+_ISO_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
+
+
+def iso_date(text: Column) -> Column:
+    """The date, or NULL unless the text is a whole ISO date: the cast alone reads ``2026`` as one."""
+    return F.when(text.rlike(_ISO_DATE), text).try_cast("date")
+
+
+def iso_time(text: Column) -> Column:
+    """The time without zone, or NULL unless the text is a whole ISO date or date and time."""
+    return F.when(text.rlike(_ISO_TIME), text).try_cast("timestamp_ntz")
+
+
 def _convert(text: Column, type_name: str, max_len: int | None) -> Column:
     if type_name == "string":
         return F.when(F.char_length(text) <= max_len, text)
+    if type_name == "date":
+        return iso_date(text)
+    if type_name == "timestamp_ntz":
+        return iso_time(text)
     return text.try_cast(type_name)
 
 
@@ -296,11 +314,12 @@ def _double_text(c: Column) -> Column:
     return F.when(c.isNotNull() & ~F.isnan(c), F.format_string("%s", c.cast("string")))
 
 
-def transit_texts(staged: DataFrame, names: dict[str, str] | None = None) -> tuple[dict[str, Column], Column]:
+def transit_texts(staged: DataFrame, names: dict[str, str] | None = None, empty_dates: bool = True) -> tuple[dict[str, Column], Column]:
     """Field texts and the customer VARIANT of staged rows whose columns match by exact name.
 
     ``names`` maps each field to its staged column (upper case by default);
-    a field whose column is absent reads as NULL.
+    a field whose column is absent reads as NULL. So does an empty last payment
+    date, unless ``empty_dates`` is false.
     """
     names = names or {n: n.upper() for n in CREDIT_COLUMNS}
     present = set(staged.columns)
@@ -316,19 +335,21 @@ def transit_texts(staged: DataFrame, names: dict[str, str] | None = None) -> tup
             text = _double_text(c)
         else:
             text = c.cast("string")
-        if n == "last_payment_date":
+        if n == "last_payment_date" and empty_dates:
             text = F.when(text != "", text)
         texts[n] = text
     customer = D.parse_document(texts.pop("customer"))
     return texts, customer
 
 
-def judge_transit(staged: DataFrame, names: dict[str, str] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+def judge_transit(
+    staged: DataFrame, names: dict[str, str] | None = None, keep: tuple[str, ...] = (), empty_dates: bool = True
+) -> DataFrame:
     """Judge staged rows against the constrained table: typed fields, reason and fields.
 
     A customer text that is not a JSON object counts as NULL.
     """
-    texts, customer = transit_texts(staged, names)
+    texts, customer = transit_texts(staged, names, empty_dates)
     values, bad = convert_fields(texts, customer)
     customer_value = values["customer"]
     bad["customer"] = F.lit(False)
@@ -444,6 +465,11 @@ def customer_fields(customer_text: Column) -> Column:
     return F.when(_is_object(v), v)
 
 
+def with_customer(transit: DataFrame) -> DataFrame:
+    """Add the customer object as ``_customer``, parsed once whatever reads it later."""
+    return fence(transit.withColumn("_customer", customer_fields(F.col("CUSTOMER"))))
+
+
 def income_band(income: Column) -> Column:
     out = F.when(income.isNull(), F.lit(None))
     for hi, label in INCOME_BANDS:
@@ -469,13 +495,19 @@ def age_band(age: Column) -> Column:
 
 def customer_segments(transit: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """Loans and mean amount per employment status, income band and age band."""
-    c = customer_fields(F.col("CUSTOMER"))
-    income = F.variant_get(c, "$.annual_income", "string").try_cast("double")
-    born = F.variant_get(c, "$.dob", "string").try_cast("date")
-    return transit.groupBy(
-        F.variant_get(c, "$.employment_status", "string").alias("employment_status"),
-        income_band(income).alias("income_band"),
-        age_band(whole_years(born, as_of)).alias("age_band"),
+    c = F.col("_customer")
+    people = fence(
+        with_customer(transit).select(
+            F.variant_get(c, "$.employment_status", "string").alias("employment_status"),
+            F.variant_get(c, "$.annual_income", "string").try_cast("double").alias("income"),
+            iso_date(F.variant_get(c, "$.dob", "string")).alias("born"),
+            "LOAN_AMOUNT",
+        )
+    )
+    return people.groupBy(
+        "employment_status",
+        income_band(F.col("income")).alias("income_band"),
+        age_band(whole_years(F.col("born"), as_of)).alias("age_band"),
     ).agg(F.count(F.lit(1)).alias("loans"), F.avg("LOAN_AMOUNT").alias("mean_amount"))
 
 
@@ -490,9 +522,8 @@ def spending_behavior(transit: DataFrame) -> DataFrame:
     )
 
 
-def customer_key(customer_text: Column) -> Column:
+def email_key(email: Column) -> Column:
     """Email with surrounding white space removed, lower-cased; NULL when absent or empty."""
-    email = F.variant_get(customer_fields(customer_text), "$.email", "string")
     key = F.lower(F.regexp_replace(email, r"^\s+|\s+$", ""))
     return F.when(key != "", key)
 
@@ -506,8 +537,12 @@ def repayment_kpis(transit: DataFrame, k: int = 100) -> DataFrame:
     """
     dpd = F.col("DAYS_PAST_DUE")
     per_customer = (
-        transit.select(
-            customer_key(F.col("CUSTOMER")).alias("email"), "PAYMENT_STATUS", "DAYS_PAST_DUE", "LOAN_AMOUNT"
+        with_customer(transit)
+        .select(
+            email_key(F.variant_get("_customer", "$.email", "string")).alias("email"),
+            "PAYMENT_STATUS",
+            "DAYS_PAST_DUE",
+            "LOAN_AMOUNT",
         )
         .filter(F.col("email").isNotNull())
         .groupBy("email")

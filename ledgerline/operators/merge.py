@@ -176,3 +176,22 @@ def inserts_for_missing(target: DataFrame, flat: DataFrame, as_of: datetime | Co
     return keyed.select(*payload, loaded_at.alias("loaded_at")).unionByName(
         unkeyed.select(*payload, loaded_at.alias("loaded_at"))
     )
+
+
+def drift(target: DataFrame, flat: DataFrame) -> DataFrame:
+    """Per payload field, how many target rows differ from their id's winner among ``flat``.
+
+    ``lost`` counts those that are NULL where the winner has a value. All
+    fields are compared in one pass. After :func:`upsert` none differs.
+    """
+    compared = target.filter(F.col(ID).isNotNull()).join(winners(flat).select(ID, _W), ID)
+    counts = [
+        F.struct(
+            F.lit(c).alias("field"),
+            F.count(F.lit(1)).alias("compared"),
+            F.count_if(~F.col(c).eqNullSafe(F.col(f"{_W}.{c}"))).alias("differing"),
+            F.count_if(F.col(c).isNull() & F.col(f"{_W}.{c}").isNotNull()).alias("lost"),
+        )
+        for c in CARD_PAYLOAD_COLUMNS
+    ]
+    return compared.agg(F.array(*counts).alias("fields")).select(F.inline("fields"))

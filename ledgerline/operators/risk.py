@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.credit import customer_fields, customer_key
+from ledgerline.operators.credit import customer_fields, email_key
 
 NUMERIC = ["loan_amount", "interest_rate", "tenor_months", "annual_income", "monthly_transactions", "avg_ticket"]
 CATEGORICAL = ["credit_product", "employment_status", "common_category"]
@@ -31,7 +31,7 @@ def risk_features(transit: DataFrame) -> DataFrame:
     bucket = F.pmod(F.xxhash64(F.coalesce(F.col("TXID"), F.lit(""))), F.lit(HOLD_OUT_BUCKETS))
     return transit.select(
         F.col("TXID").alias("txid"),
-        customer_key(F.col("CUSTOMER")).alias("email"),
+        email_key(F.variant_get(customer_fields(F.col("CUSTOMER")), "$.email", "string")).alias("email"),
         F.when(F.col("PAYMENT_STATUS").isNotNull(), (F.col("PAYMENT_STATUS") == "Default").cast("double")).alias("label"),
         F.when(bucket == 0, "test").otherwise("train").alias("split"),
         F.col("LOAN_AMOUNT").cast("double").alias("loan_amount"),

@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import activity, cards, merge, privacy, quality
+from ledgerline.operators.erasure import erasure_report, mark_documents, mark_files, mark_transactions
+from ledgerline.operators.profile import document_profile
+from ledgerline.operators.velocity import velocity_features
 from ledgerline.schemas import CARD_TXN_COLUMNS
 from ledgerline.session import new_workspace, prepare
 from ledgerline.sources import card_files
-from ledgerline.sources.tables import read_spread, read_table
+from ledgerline.sources.tables import read_spread, read_table, spread, table_path
 from ledgerline.streaming import jobs as streams
 
 # The run time that the dated card jobs use by default.
@@ -365,3 +368,62 @@ def stream_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     consumer = streams.ChangeConsumer(spark, f"{ws}/consumed_loads")
     consumer.mark_read(raw.filter(F.col("ingested_at") < F.lit(CONSUMED_BEFORE).cast("timestamp")))
     return consumer.pending_summary(raw)
+
+
+# Erasure requests.
+
+
+def erase_cards(spark: SparkSession, paths: dict[str, str], cards: list[str], out_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Erase the cards from the three layers; return the report and each layer without them.
+
+    ``paths`` names the Parquet tables ``curated``, ``raw`` and ``landing``.
+    One pass counts, for every data file, what it holds of the cards. Only files
+    that hold any are then rewritten, to ``out_dir``; the others stay in use as
+    they are. Their names are all that comes to the driver.
+    """
+    layers = {
+        "curated": (mark_transactions, "source_file", F.col("_erased") == 0),
+        "raw": (mark_documents, "source_file", F.col("_erased") == 0),
+        "landing": (mark_files, "file_name", F.col("body").isNotNull()),
+    }
+    reports, tables = [], {}
+    for layer, (mark, file_column, stays) in layers.items():
+        table = spark.read.parquet(paths[layer])
+        placed = spread(table.select("*", F.col("_metadata.file_path").alias("_file")))
+        counts = mark(placed, cards).groupBy("_file", file_column).agg(F.sum("_erased").alias("_erased"), F.sum("_kept").alias("_kept"))
+        counts = _written(spark, counts, f"{out_dir}/{layer}-counts")
+        reports.append(erasure_report(counts, layer, file_column))
+        touched = {row[0] for row in counts.where("_erased > 0").select("_file").distinct().collect()}
+        if not touched:
+            tables[layer] = table
+            continue
+        held = spread(spark.read.schema(table.schema).parquet(*touched))
+        left = _written(spark, mark(held, cards).where(stays).select(*table.columns), f"{out_dir}/{layer}")
+        others = [row[0] for row in counts.select("_file").distinct().collect() if row[0] not in touched]
+        tables[layer] = left.union(spark.read.schema(table.schema).parquet(*others)) if others else left
+    return reports[0].union(reports[1]).union(reports[2]), tables
+
+
+def card_subject_erasure(spark: SparkSession, data_dir: str, cards: tuple[str, ...] = ("7356092841736510",)) -> DataFrame:
+    """Erase a cardholder's records from landed files, raw and curated table, and report them by file."""
+    names = {"curated": "card_txn", "raw": "card_raw", "landing": "card_drops"}
+    paths = {layer: table_path(data_dir, name) for layer, name in names.items()}
+    return erase_cards(prepare(spark), paths, list(cards), new_workspace(spark, "card-erasure"))[0]
+
+
+# Watching the data, and features for scoring.
+
+
+def card_document_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of the landed documents with their JSON types, frequency and first and last load."""
+    return document_profile(_raw(spark, data_dir))
+
+
+def card_curated_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the curated table lags behind the newest landed version of its transactions, by field."""
+    return merge.drift(_txn(spark, data_dir), cards.flatten(_raw(spark, data_dir)))
+
+
+def card_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each curated transaction's card did in the 24 hours before it."""
+    return velocity_features(_txn(spark, data_dir))

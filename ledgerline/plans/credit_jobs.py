@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import cards, credit, quality
+from ledgerline.operators import cards, credit, history, quality
 from ledgerline.session import new_workspace, prepare
 from ledgerline.sources.staging import StagingArea
 from ledgerline.sources.tables import read_spread, read_table
@@ -35,7 +35,13 @@ def credit_row_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_staged(
-    spark: SparkSession, staging: StagingArea, folder: str, table_dir: str, quarantine_dir: str, keep: tuple[str, ...]
+    spark: SparkSession,
+    staging: StagingArea,
+    folder: str,
+    table_dir: str,
+    quarantine_dir: str,
+    keep: tuple[str, ...],
+    empty_dates: bool = True,
 ) -> DataFrame:
     """Load one staged batch folder by exact column name, then purge its files.
 
@@ -46,7 +52,7 @@ def load_staged(
     spark.conf.set("spark.sql.caseSensitive", "true")
     try:
         staged = spark.read.parquet(folder)
-        judged = credit.judge_transit(staged, keep=keep)
+        judged = credit.judge_transit(staged, keep=keep, empty_dates=empty_dates)
         judged.filter(F.col("reason").isNull()).drop("reason", "fields").write.mode("append").parquet(table_dir)
         judged.filter(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_dir)
     finally:
@@ -70,7 +76,13 @@ def credit_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = StagingArea(spark, f"{ws}/stage")
     folder = staging.stage(credit.feed_as_staged_texts(lines), max_rows=10_000)
     return load_staged(
-        spark, staging, folder, f"{ws}/credit_records", f"{ws}/credit_quarantine", keep=("feed_file", "line_no")
+        spark,
+        staging,
+        folder,
+        f"{ws}/credit_records",
+        f"{ws}/credit_quarantine",
+        keep=("feed_file", "line_no"),
+        empty_dates=False,
     ).select("feed_file", "line_no", *credit.CREDIT_COLUMNS)
 
 
@@ -171,3 +183,8 @@ def credit_default_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model = risk.fit_risk_model(features)
     model.write().save(f"{ws}/model")
     return risk.rank_customers(risk.score(model, features))
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residence, employment and income of every customer with validity periods."""
+    return history.customer_history(_transit(spark, data_dir))

@@ -186,6 +186,8 @@ def append_changes_stream(
 
 
 BUCKET = "bucket"
+#: The raw file that a row of the stream is from.
+RAW_FILE = "_raw_file"
 
 _TXN_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CARD_TXN_SCHEMA.fields)
 # The stored curated rows: table columns, merge state and the id bucket.
@@ -239,7 +241,9 @@ def upsert_changes_stream(
     the merge's winner keys, so the result does not depend on where batches
     are cut. Each batch commits in an order that makes a replay safe:
 
-    1. its NULL-id rows go to ``nulls/stream=<key>/batch=<id>``, overwritten whole;
+    1. its NULL-id rows go to ``nulls``, in a folder for each raw file they are
+       from. Raw files never change, so a file that is read again, after a crash
+       or with a new checkpoint, replaces its own rows and no others;
     2. the merged touched buckets go to a stage folder of this stream and batch;
     3. the staged buckets replace their live copies.
 
@@ -249,6 +253,7 @@ def upsert_changes_stream(
     """
     bootstrap_curated(spark, initial, table_dir, buckets)
     raw = read_stream(spark, raw_path, CARD_RAW, max_files_per_trigger)
+    raw = raw.select("*", F.col("_metadata.file_path").alias(RAW_FILE))
     # Stages belong to one stream: a new checkpoint on the same table never
     # mistakes another stream's stage for its own.
     stream_key = hashlib.sha1(checkpoint_dir.encode()).hexdigest()[:16]
@@ -296,11 +301,19 @@ def upsert_batch(
     stage = stage_of(batch_id)
     if not _complete(spark, stage):
         now = datetime.now(timezone.utc)
-        flat = cards.flatten(spread(batch)).persist()
+        # Without the names of its files, a batch stands for one.
+        origin = F.col(RAW_FILE) if RAW_FILE in batch.columns else F.lit(stage)
+        flat = cards.flatten(spread(batch.withColumn(RAW_FILE, origin)), keep=(RAW_FILE,)).persist()
         try:
-            curated_rows(flat.filter(F.col("transaction_id").isNull()), F.lit(now).cast("timestamp")).write.mode(
-                "overwrite"
-            ).parquet(f"{table_dir}/nulls/stream={stream_key}/{BATCH}={batch_id}")
+            nulls = flat.filter(F.col("transaction_id").isNull())
+            (
+                nulls.withColumns({"loaded_at": F.lit(now).cast("timestamp"), "stream": F.sha1(RAW_FILE), BATCH: F.lit(0)})
+                .select(*CARD_TXN_COLUMNS, "stream", BATCH)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("stream", BATCH)
+                .parquet(f"{table_dir}/nulls")
+            )
             keyed = flat.filter(F.col("transaction_id").isNotNull())
             touched = [r[0] for r in keyed.select(id_bucket(buckets).alias(BUCKET)).distinct().collect()]
             live = spark.read.schema(_KEYED_DDL).parquet(keyed_dir).filter(F.col(BUCKET).isin(touched)).drop(BUCKET)

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.functions import documents as D
-from ledgerline.schemas import CARD_RAW
+from ledgerline.operators import credit
+from ledgerline.plans import credit_jobs
+from ledgerline.schemas import CARD_RAW, CARD_TXN
 from ledgerline.sources.card_files import landed_elements, split_array
 from ledgerline.streaming import jobs as streams
 
@@ -99,8 +101,6 @@ def test_reset_checkpoint_takes_new_rows(spark, scratch):
         rows = [(name, doc, datetime(2026, 1, 3, tzinfo=timezone.utc))]
         spark.createDataFrame(rows, CARD_RAW).write.parquet(f"{scratch}/{name}")
 
-    from ledgerline.schemas import CARD_TXN
-
     empty = spark.createDataFrame([], CARD_TXN)
     for name, number in (("one", 1), ("two", 2)):
         # A different checkpoint folder's content at the same path: the old one is moved away.
@@ -110,3 +110,47 @@ def test_reset_checkpoint_takes_new_rows(spark, scratch):
         os.rename(f"{scratch}/check", f"{scratch}/old-{name}")
     ids = {r.transaction_id for r in streams.curated_table(spark, f"{scratch}/table").collect()}
     assert ids == {1, 2}
+
+
+def test_reset_checkpoint_keeps_rows_without_id_once(spark, scratch):
+    def raw(merchant):
+        doc = json.dumps({"transaction": {"amount": 5}, "merchant": {"id": merchant}})
+        rows = [("same", doc, datetime(2026, 1, 3, tzinfo=timezone.utc))] * 2
+        spark.createDataFrame(rows, CARD_RAW).coalesce(1).write.mode("append").parquet(f"{scratch}/raw")
+
+    empty = spark.createDataFrame([], CARD_TXN)
+    for merchant in (1, 2):
+        raw(merchant)
+        streams.upsert_changes_stream(spark, f"{scratch}/raw", empty, f"{scratch}/table", f"{scratch}/check", 4)
+        os.rename(f"{scratch}/check", f"{scratch}/old-{merchant}")
+    # Both rows of each file: the first file was read twice.
+    assert sorted(row.merchant_id for row in streams.curated_table(spark, f"{scratch}/table").collect()) == [1, 1, 2, 2]
+
+
+def test_dates_and_times_are_whole_iso_texts(spark):
+    texts = ["2026-01-05", "2026", "2026-01", "2026-01-05Tjunk", "2026-01-05 10:00", "2026-01-05T10:00:00.123456", "10:00", "2026-13-01", ""]
+    rows = spark.createDataFrame([(text,) for text in texts], "t string")
+    got = [tuple(row) for row in rows.select(credit.iso_date(F.col("t")).isNotNull(), credit.iso_time(F.col("t")).isNotNull()).collect()]
+    assert got == [(True, True), *[(False, False)] * 3, (False, True), (False, True), *[(False, False)] * 3]
+
+
+def test_constants_that_json_lacks_are_invalid(spark):
+    row = spark.createDataFrame([('{"a":NaN}',)], "raw string")
+    reason = D.rejection_reason(F.col("raw"), D.parse_document(F.col("raw")))
+    assert row.select(reason).first()[0] == D.INVALID_JSON
+
+
+def test_row_and_bulk_load_judge_empty_dates_alike(spark, odd, scratch):
+    feed = spark.read.parquet(f"{odd}/credit_feed.parquet")
+    good = feed.join(credit.accepted(credit.parse_feed_lines(feed)).select("feed_file", "line_no"), ["feed_file", "line_no"])
+    emptied = good.limit(3).withColumn("line", F.regexp_replace("line", r'"last_payment_date": ?("[^"]*"|null)', '"last_payment_date":""'))
+    emptied.union(good.limit(9).select(*emptied.columns)).write.parquet(f"{scratch}/credit_feed.parquet")
+    loads = [credit_jobs.credit_row_load(spark, scratch), credit_jobs.credit_bulk_load(spark, scratch)]
+    row, bulk = (sorted(map(repr, load.drop("feed_file", "line_no", "customer").collect())) for load in loads)
+    assert row == bulk and len(row) == 9
+
+
+def test_customers_are_parsed_once_a_row(spark, odd):
+    for job in (credit_jobs.customer_segments, credit_jobs.customer_repayment_kpis, credit_jobs.customer_history):
+        plan = job(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parse_json") + plan.count("ParseJson") <= 8, job.__name__
