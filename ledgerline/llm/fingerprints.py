@@ -29,8 +29,8 @@ from ledgerline.llm.batches import map_batches, session_of, texts_of
 WINDOW = 64
 #: Votes that make a window a feature.
 VOTES = 16
-#: Bytes of a piece, and of how many neighbouring pieces one is always a feature.
-PIECE, PIECES = 6, 12
+#: Bytes of a piece, which are read as one number, and of how many neighbouring pieces one is always a feature.
+PIECE, PIECES = 8, 12
 #: Entropy in bits of a common window, and below which a window says nothing.
 COMMON, LEAST = 4.2, 1.5
 FILTER_BITS, FILTER_FEATURES, HASHES = 2048, 160, 5
@@ -62,18 +62,21 @@ def feature_hashes(data: np.ndarray) -> np.ndarray:
 
     Short and monotonous texts have few rare windows. So in every text, one of
     any ``PIECES`` neighbouring short pieces is a feature too, the one with the
-    least hash. Zeros behind the text let even the shortest have one.
+    least hash. Zeros behind a text shorter than a piece let even that have one.
     """
     hashes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for at in range(0, len(data), SLICE):
         first = max(0, at - REACH)
         part = data[first : at + SLICE + REACH]
-        for own, width in ((rare_windows(part), WINDOW), (chosen_pieces(part), PIECE)):
-            own = own[(own + first >= at) & (own + first < at + SLICE)]
-            windows = np.lib.stride_tricks.sliding_window_view(np.append(part, np.zeros(WINDOW, np.uint8)), width)
-            for some in range(0, len(own), 4096):
-                hashes.append((windows[own[some : some + 4096]].astype(np.uint64) + 1) @ _POWERS[:width])
-            places.append(own + first)
+        rare = rare_windows(part)
+        rare = rare[(rare + first >= at) & (rare + first < at + SLICE)]
+        for some in range(0, len(rare), 4096):
+            windows = np.lib.stride_tricks.sliding_window_view(part, WINDOW)[rare[some : some + 4096]]
+            hashes.append((windows.astype(np.uint64) + 1) @ _POWERS)
+        pieces, own = chosen_pieces(part)
+        inside = (pieces + first >= at) & (pieces + first < at + SLICE)
+        hashes.append(own[inside])
+        places += [rare + first, pieces[inside] + first]
     # In the order of the text, an edit leaves the filters before it alone.
     ordered = np.concatenate(hashes)[np.argsort(np.concatenate(places), kind="stable")]
     return ordered[np.sort(np.unique(ordered, return_index=True)[1])]
@@ -94,19 +97,21 @@ def rare_windows(part: np.ndarray) -> np.ndarray:
     return np.flatnonzero((votes >= VOTES) & ~dull)
 
 
-def chosen_pieces(part: np.ndarray) -> np.ndarray:
-    """Where the pieces with the least hash among their neighbours begin."""
-    padded = np.append(part, np.zeros(PIECE, np.uint8)).astype(np.uint64) + np.uint64(1)
-    hashes = np.zeros(len(part), np.uint64)
-    for step in range(PIECE):
-        hashes = (hashes + padded[step : step + len(part)]) * np.uint64(0x9E3779B97F4A7C15)
+def chosen_pieces(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the pieces with the least hash among their neighbours begin, and these hashes."""
+    # All pieces lie within the text, unless it is shorter than one.
+    padded = np.append(part, np.zeros(PIECE, np.uint8))
+    hashes = np.ndarray(max(1, len(part) - PIECE + 1), "<u8", padded, strides=(1,))
+    hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
     hashes ^= hashes >> np.uint64(31)
     # The lowest bits give the place, so that the leftmost of equals wins.
     least = (hashes & np.uint64(-(1 << 24) & (1 << 64) - 1)) + np.arange(len(hashes), dtype=np.uint64)
     for reach in (1, 2, 4, PIECES - 8):
         if len(least) > reach:
             least = np.minimum(least[:-reach], least[reach:])
-    return np.unique(least & np.uint64((1 << 24) - 1)).astype(np.int64)
+    least &= np.uint64((1 << 24) - 1)
+    chosen = least[np.append(True, least[1:] != least[:-1])].astype(np.int64)
+    return chosen, hashes[chosen]
 
 
 def filters_of(text: str) -> np.ndarray:

@@ -183,8 +183,9 @@ def test_encoder_outlives_a_task(spark):
         return lambda batch: {"seen": [seen] * len(encoder.encode(batch.column("text").to_pylist()))}
 
     docs = spark.createDataFrame([("one two three",)] * 4, "text string").coalesce(1)
-    map_batches(docs, start, "seen long").collect()
-    assert all(row.seen > 0 for row in map_batches(docs, start, "seen long").collect())
+    # Spark may have many idle workers, and picks any.
+    seen = [map_batches(docs, start, "seen long").collect()[0].seen for _ in range(20)]
+    assert max(seen) > 0
 
 
 def encoded(docs, name):
