@@ -8,9 +8,10 @@ Plan shape, chosen for very large targets with hot keys:
 * One winner per incoming id is picked with ``max(struct(order key, payload))``,
   a hash aggregate that reduces every task's rows before the shuffle, so an id
   repeated millions of times costs one row per task.
-* The target joins the winners with a left outer join: the target streams and
-  the winner side holds one row per id, so Spark's adaptive skew handling can
-  split a target partition that holds a hot id.
+* The target joins the winners with a left outer join. Ids that hold a large
+  share of its rows are found first and spread over many tasks
+  (``operators.frequent``); so are those of the incoming rows in an
+  insert-only merge.
 * Rows with a NULL id never match; they are routed around the join instead of
   piling into one NULL-key partition.
 * New ids are the winners with no match among the target's distinct ids.
@@ -23,6 +24,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.frequent import join_by_key
 from ledgerline.schemas import CARD_PAYLOAD_COLUMNS, CARD_TXN_COLUMNS
 
 ID = "transaction_id"
@@ -113,7 +115,7 @@ def upsert(
     unkeyed = state.filter(F.col(ID).isNull())
 
     # The target's earliest-row state is renamed so that it does not clash with the winners'.
-    joined = keyed.withColumnRenamed(FIRST, f"{FIRST}_t").join(w, ID, "left")
+    joined = join_by_key(keyed.withColumnRenamed(FIRST, f"{FIRST}_t"), w, ID, "left")
     take = F.col(_W).isNotNull() & (F.col(WIN_KEY).isNull() | (F.col(f"{_W}.k") > F.col(WIN_KEY)))
     earlier_first = (
         F.col(f"{FIRST}_t").isNotNull()
@@ -171,7 +173,7 @@ def inserts_for_missing(target: DataFrame, flat: DataFrame, as_of: datetime | Co
     loaded_at = _as_of(as_of)
     payload = [c for c in CARD_TXN_COLUMNS if c != "loaded_at"]
     target_ids = target.filter(F.col(ID).isNotNull()).select(ID).distinct()
-    keyed = flat.filter(F.col(ID).isNotNull()).join(target_ids, ID, "left_anti")
+    keyed = join_by_key(flat.filter(F.col(ID).isNotNull()), target_ids, ID, "left_anti")
     unkeyed = flat.filter(F.col(ID).isNull())
     return keyed.select(*payload, loaded_at.alias("loaded_at")).unionByName(
         unkeyed.select(*payload, loaded_at.alias("loaded_at"))
@@ -184,7 +186,7 @@ def drift(target: DataFrame, flat: DataFrame) -> DataFrame:
     ``lost`` counts those that are NULL where the winner has a value. All
     fields are compared in one pass. After :func:`upsert` none differs.
     """
-    compared = target.filter(F.col(ID).isNotNull()).join(winners(flat).select(ID, _W), ID)
+    compared = join_by_key(target.filter(F.col(ID).isNotNull()), winners(flat).select(ID, _W), ID, "inner")
     counts = [
         F.struct(
             F.lit(c).alias("field"),

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import documents as D
+from ledgerline.functions.fences import fence
 from ledgerline.schemas import CARD_TXN_COLUMNS
 
 # Roles that see the partial mask; every other role sees the full mask.
@@ -135,7 +136,9 @@ def retain_transactions(txn: DataFrame, as_of: datetime | str, years: int = RETE
 def retain_documents(raw: DataFrame, as_of: datetime | str, years: int = RETENTION_YEARS) -> DataFrame:
     """Raw rows kept by the rule on the document's transaction time.
 
-    Rows without a readable time, invalid documents included, are kept.
+    Rows without a readable time, invalid documents included, are kept. Each
+    document is parsed once, before the filter compares its time.
     """
-    ts = D.field_as(D.parse_document(F.col("raw")), "$.transaction.timestamp", "timestamp")
-    return retain(raw, ts, as_of, years)
+    document = fence(raw.withColumn("_doc", D.parse_document(F.col("raw"))))
+    timed = fence(document.withColumn("_ts", D.field_as(F.col("_doc"), "$.transaction.timestamp", "timestamp")).drop("_doc"))
+    return retain(timed, F.col("_ts"), as_of, years).drop("_ts")
