@@ -14,8 +14,12 @@ value that does not convert becomes NULL instead of failing the job.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Text values that the landing format treats as SQL NULL (case-sensitive).
 NULL_TOKENS = ("NULL", "")
@@ -49,6 +53,25 @@ def is_json(raw: Column) -> Column:
     return F.coalesce((F.size(both) == 2) & (F.get(both, F.lit(1)) == _END), F.lit(False))
 
 
+def refuse_constant(name: str) -> None:
+    """For Python's JSON parser, which otherwise reads NaN and Infinity."""
+    raise ValueError(f"{name} is not JSON")
+
+
+def last_values(text: str | None) -> str | None:
+    """JSON text in which every key keeps its last value only; NULL when ``text`` is not one JSON value."""
+    try:
+        return json.dumps(json.loads(text or "", parse_constant=refuse_constant))
+    except (ValueError, RecursionError):
+        return None
+
+
+@F.pandas_udf(StringType())
+def last_value_texts(texts: pd.Series) -> pd.Series:
+    """:func:`last_values` for texts that the strict parser rejects."""
+    return texts.map(last_values)
+
+
 def rejection_reason(raw: Column, doc: Column) -> Column:
     """Why a document is rejected, or NULL when it is one JSON object.
 

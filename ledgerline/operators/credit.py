@@ -197,6 +197,17 @@ def _named(flags: dict[str, Column]) -> Column:
 _OBJECT_TEXT = r"^[ \t\r\n]*\{"
 
 
+def with_record(lines: DataFrame) -> DataFrame:
+    """The lines that are not blank, each parsed once into ``_doc``; NULL when a line is not one JSON value.
+
+    A record may repeat a key: its last value counts. The strict parser rejects
+    such lines, so they alone are first rewritten without the earlier values.
+    """
+    parsed = fence(lines.filter(~is_blank(F.col("line"))).withColumn("_doc", D.parse_document(F.col("line"))))
+    rewritten = parsed.withColumn("_last", D.last_value_texts(F.when(F.col("_doc").isNull(), F.col("line"))))
+    return fence(rewritten.withColumn("_doc", F.coalesce("_doc", D.parse_document(F.col("_last")))).drop("_last"))
+
+
 def parse_feed_lines(lines: DataFrame) -> DataFrame:
     """Judge NDJSON credit lines against the constrained table.
 
@@ -210,12 +221,7 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     then judged.
     """
     required = [n for n in CREDIT_COLUMNS if n not in NULLABLE_FIELDS]
-    parsed = lines.filter(~is_blank(F.col("line"))).select(
-        "feed_file",
-        "line_no",
-        "line",
-        D.parse_document(F.col("line")).alias("_doc"),
-    )
+    parsed = with_record(lines.select("feed_file", "line_no", "line"))
     d = F.col("_doc")
     is_record = d.isNotNull() & F.col("line").rlike(_OBJECT_TEXT)
     extracted = parsed.select(
@@ -295,8 +301,7 @@ def feed_as_staged_texts(lines: DataFrame) -> DataFrame:
     position travels along. Lines that are not one JSON object are left out
     and counted by :func:`parse_feed_lines`.
     """
-    doc = D.parse_document(F.col("line"))
-    staged = lines.filter(~is_blank(F.col("line"))).withColumn("_doc", doc).filter(_is_object(F.col("_doc")))
+    staged = with_record(lines).filter(_is_object(F.col("_doc")))
     d = F.col("_doc")
     cols = []
     for n in CREDIT_COLUMNS:
@@ -467,7 +472,8 @@ def customer_fields(customer_text: Column) -> Column:
 
 def with_customer(transit: DataFrame) -> DataFrame:
     """Add the customer object as ``_customer``, parsed once whatever reads it later."""
-    return fence(transit.withColumn("_customer", customer_fields(F.col("CUSTOMER"))))
+    parsed = fence(transit.withColumn("_customer", D.parse_document(F.col("CUSTOMER"))))
+    return fence(parsed.withColumn("_customer", F.when(_is_object(F.col("_customer")), F.col("_customer"))))
 
 
 def income_band(income: Column) -> Column:

@@ -151,3 +151,8 @@ def test_landing_with_nothing_loaded(spark, scratch):
     df = spark.createDataFrame([("a.json.gz", "[1,2]"), ("b.json.gz", "[")], "file_name string, body string")
     loaded, rejects = card_files.write_landing(df, datetime(2027, 1, 16), f"{scratch}/landed")
     assert loaded.count() == 0 and rejects.count() == 3
+
+
+def test_array_sink_without_documents(spark, scratch):
+    card_files.write_json_arrays(spark.createDataFrame([], "raw string"), f"{scratch}/arrays")
+    assert card_files.array_file_sizes(spark, f"{scratch}/arrays").collect() == []

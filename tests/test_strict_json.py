@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.functions import documents as D
-from ledgerline.operators import credit
+from ledgerline.operators import credit, privacy
 from ledgerline.plans import credit_jobs
 from ledgerline.schemas import CARD_RAW, CARD_TXN
 from ledgerline.sources.card_files import landed_elements, split_array
@@ -150,7 +150,45 @@ def test_row_and_bulk_load_judge_empty_dates_alike(spark, odd, scratch):
     assert row == bulk and len(row) == 9
 
 
+def parse_calls(df):
+    """Mentions of the parser in the plan; one parsed document has three, which share one call."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("parseJson(")
+
+
 def test_customers_are_parsed_once_a_row(spark, odd):
     for job in (credit_jobs.customer_segments, credit_jobs.customer_repayment_kpis, credit_jobs.customer_history):
-        plan = job(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
-        assert plan.count("parse_json") + plan.count("ParseJson") <= 8, job.__name__
+        assert parse_calls(job(spark, odd)) == 3, job.__name__
+
+
+def test_retention_parses_a_document_once(spark, odd):
+    assert parse_calls(privacy.retain_documents(spark.read.parquet(f"{odd}/card_raw.parquet"), "2027-01-16")) == 3
+
+
+def test_last_value_of_a_repeated_credit_key_counts(spark):
+    record = {
+        "txid": "t", "timestamp": "2026-01-05T10:00:00", "credit_product": "Loan", "loan_amount": 100.5, "interest_rate": 5,
+        "tenor_months": 12, "payment_status": "Late", "days_past_due": 3, "last_payment_date": None, "monthly_transactions": 4,
+        "avg_transaction_amount": 7.25, "common_category": "Food", "customer": {"name": "Zoë"},
+    }
+    text = json.dumps(record)
+    lines = [
+        text,
+        text[:-1] + ', "loan_amount": 1234.505, "txid": "u"}',
+        text[:-1] + ', "customer": {"name": "a", "name": "b"}}',
+        text[:-1] + ', "txid": null}',
+        text + text,
+        text[:-1] + ', "txid": NaN}',
+    ]
+    feed = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "feed_file string, line_no long, line string")
+    judged = {row.line_no: row for row in credit.parse_feed_lines(feed).collect()}
+    assert [judged[i].reason for i in range(6)] == [None, None, None, credit.NULL_VALUE, credit.NOT_JSON, credit.NOT_JSON]
+    assert (judged[1].txid, str(judged[1].loan_amount)) == ("u", "1234.51")
+    assert json.loads(judged[2].customer) == {"name": "b"}
+    staged = credit.feed_as_staged_texts(feed).collect()
+    assert [(row.line_no, row.TXID) for row in sorted(staged)] == [(0, "t"), (1, "u"), (2, "t"), (3, None)]
+
+
+def test_landed_files_are_read_and_parsed_once(spark, odd):
+    elements = landed_elements(spark.read.parquet(f"{odd}/card_drops.parquet"), datetime(2026, 1, 1))
+    plan = elements._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1 and plan.count("Union") == 0
