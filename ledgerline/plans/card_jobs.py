@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import activity, cards, merge, privacy, quality
 from ledgerline.operators.erasure import erasure_report, mark_documents, mark_files, mark_transactions
 from ledgerline.operators.profile import document_profile
+from ledgerline.operators.refunds import unbacked_refunds
 from ledgerline.operators.velocity import velocity_features
 from ledgerline.schemas import CARD_TXN_COLUMNS
 from ledgerline.session import new_workspace, prepare
@@ -427,3 +428,8 @@ def card_curated_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each curated transaction's card did in the 24 hours before it."""
     return velocity_features(_txn(spark, data_dir))
+
+
+def card_unbacked_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card refunds with the part that exceeds what the card had spent at the merchant."""
+    return unbacked_refunds(_txn(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import cards, credit, history, quality
+from ledgerline.operators import cards, credit, history, quality, release, repayment
 from ledgerline.session import new_workspace, prepare
 from ledgerline.sources.staging import StagingArea
 from ledgerline.sources.tables import read_spread, read_table
@@ -188,3 +188,24 @@ def credit_default_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residence, employment and income of every customer with validity periods."""
     return history.customer_history(_transit(spark, data_dir))
+
+
+def credit_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How loans move between days-past-due bands from one report to the next."""
+    return repayment.roll_rates(_transit(spark, data_dir))
+
+
+def credit_repayment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Principal and interest due per month over all loans."""
+    return repayment.repayment_forecast(_transit(spark, data_dir))
+
+
+def credit_anonymous_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans with coarse customer details that always fit at least ten customers."""
+    ws = new_workspace(spark, "anonymous-release")
+
+    def write(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{ws}/{name}")
+        return spark.read.parquet(f"{ws}/{name}")
+
+    return release.anonymous_release(write(release.customer_details(_transit(spark, data_dir)), "records"), write)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import runlog
+from ledgerline.operators import runlog, uptime
 from ledgerline.session import prepare
 from ledgerline.sources.tables import read_table
 
@@ -43,3 +43,8 @@ def statement_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def statement_kind_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return runlog.statement_kind_totals(_statements(spark, data_dir))
+
+
+def warehouse_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how long the warehouse was up and how much of that it worked."""
+    return uptime.warehouse_uptime(_statements(spark, data_dir))
