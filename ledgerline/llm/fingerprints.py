@@ -228,3 +228,43 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         "near_edited double, near_next double"
     )
     return map_batches(ordered, start, schema)
+
+
+def compare_texts(frame: DataFrame, others: tuple[str, ...], text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Fingerprints of a text and of other texts in its row, and how alike each of these is to it.
+
+    Returns the columns ``keep``, ``fingerprint``, and for each other column
+    ``<name>_fingerprint`` and ``<name>_likeness`` (0 to 1). NULL texts are
+    empty, and two empty texts are alike; repeated rows stay. A text that the
+    row before had as well is not read again.
+    """
+
+    def start():
+        known: dict[str, np.ndarray] = {}
+
+        def run(batch):
+            nonlocal known
+            out = {name: batch.column(name).to_pylist() for name in keep}
+            out |= {name: [] for name in added}
+            for row in zip(*(batch.column(name) for name in (text, *others)), strict=True):
+                texts = [value.as_py() or "" for value in row]
+                seen = {}
+                for one in texts:
+                    if one not in seen:
+                        seen[one] = known[one] if one in known else filters_of(one)
+                known = seen
+                own = known[texts[0]]
+                out["fingerprint"].append(encoded(own))
+                for name, other in zip(others, texts[1:], strict=True):
+                    out[f"{name}_fingerprint"].append(encoded(known[other]))
+                    out[f"{name}_likeness"].append(likeness(own, known[other]))
+            return out
+
+        return run
+
+    added = {"fingerprint": "string"}
+    for name in others:
+        added |= {f"{name}_fingerprint": "string", f"{name}_likeness": "double"}
+    types = {name: frame.schema[name].dataType.simpleString() for name in keep} | added
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+    return map_batches(frame.select(*keep, text, *others), start, schema)
