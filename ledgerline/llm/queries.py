@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import (
     block_repeats,
-    fingerprints,
     lexical_search,
     near_duplicates,
     packing,
@@ -84,11 +83,6 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_text.extract_text(read_table(spark, data_dir, "pages"))
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of every document, compared with an edited copy and with the next document."""
-    return fingerprints.compare_with_edits(read_table(spark, data_dir, "documents"))
-
-
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages that an earlier one has."""
     return repeated_text.removal_report(read_table(spark, data_dir, "documents"))

@@ -261,17 +261,27 @@ def test_common_line_in_other_surroundings_is_not_sorted_in_one_task(spark, monk
     assert max(sorted_together, default=0) <= 20
 
 
-def test_fingerprints_know_edits_from_neighbours(docs, empty):
-    texts = {row.doc_id: row.text or "" for row in docs.collect()}
-    rows = {row.doc_id: row for row in fingerprints.compare_with_edits(docs).collect()}
-    ids = sorted(texts)
-    for i, following in zip(ids, [*ids[1:], ids[0]]):
-        if i != 3:  # Repeated rows follow each other.
-            edited = fingerprints.edited_text(texts[i], texts[following])
-            assert rows[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-    assert rows[0].fingerprint == rows[1].fingerprint and rows[0].near_next == 1
-    assert all(rows[i].near_edited > 0.4 > rows[i].near_next for i in range(20, 32))
-    assert fingerprints.compare_with_edits(empty).count() == 0
+def edited_text(text, following):
+    """The text with its last quarter replaced by the start of the following one."""
+    quarter = len(text) // 4
+    return text[: len(text) - quarter] + following[:quarter]
+
+
+def test_fingerprints_know_edits_from_other_texts(spark, docs, empty):
+    rows = sorted({(row.doc_id, row.text) for row in docs.collect()})
+    texts = [(i, text, edited_text(text or "", after or ""), after) for (i, text), (_, after) in zip(rows, [*rows[1:], rows[0]])]
+    frame = spark.createDataFrame([*texts, texts[3]], "doc_id long, text string, edited string, other string")
+    got = fingerprints.compare_texts(frame, ("edited", "other")).collect()
+    assert len(got) == len(texts) + 1
+    by_id = {row.doc_id: row for row in got}
+    for i, text, edited, other in texts:
+        own, changed, unlike = (fingerprints.filters_of(one or "") for one in (text, edited, other))
+        assert by_id[i].fingerprint == fingerprints.encoded(own) and by_id[i].edited_fingerprint == fingerprints.encoded(changed)
+        assert by_id[i].edited_likeness == fingerprints.likeness(own, changed)
+        assert by_id[i].other_likeness == fingerprints.likeness(own, unlike)
+    assert by_id[0].fingerprint == by_id[1].fingerprint and by_id[0].other_likeness == 1
+    assert all(by_id[i].edited_likeness > 0.4 > by_id[i].other_likeness for i in range(20, 32))
+    assert fingerprints.compare_texts(empty.withColumnRenamed("part", "edited"), ("edited",)).count() == 0
 
 
 def test_edits_of_monotonous_and_short_texts_are_known():
@@ -279,7 +289,7 @@ def test_edits_of_monotonous_and_short_texts_are_known():
     for text in texts:
         for following in (prose(11, 400), "another line\n" * 90):
             own, other = fingerprints.filters_of(text), fingerprints.filters_of(following)
-            edited = fingerprints.filters_of(fingerprints.edited_text(text, following))
+            edited = fingerprints.filters_of(edited_text(text, following))
             assert fingerprints.likeness(own, edited) > max(0.2, fingerprints.likeness(own, other))
 
 
