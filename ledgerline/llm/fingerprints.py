@@ -44,6 +44,8 @@ _POWERS = np.cumprod(np.full(WINDOW, 0x9E3779B97F4A7C15, np.uint64))
 
 def entropies(data: np.ndarray) -> np.ndarray:
     """Entropy in bits of every window, from how often each byte recurs near itself."""
+    if len(data) < WINDOW:
+        return np.zeros(0)
     ahead, behind = np.zeros(len(data), np.uint8), np.zeros(len(data), np.uint8)
     for lag in range(1, WINDOW):
         same = data[lag:] == data[:-lag]
@@ -54,8 +56,8 @@ def entropies(data: np.ndarray) -> np.ndarray:
     return np.log2(WINDOW) - total / (WINDOW << 20)
 
 
-def feature_hashes(data: np.ndarray) -> np.ndarray:
-    """Hashes of the text's features in order, each once.
+def feature_hashes(data: np.ndarray, bits: np.ndarray | None = None) -> np.ndarray:
+    """Hashes of the text's features in order, each once; ``bits`` are its entropies, if known.
 
     Short and monotonous texts have few rare windows. So in every text, one of
     any ``PIECES`` neighbouring short pieces is a feature too, the one with the
@@ -65,7 +67,7 @@ def feature_hashes(data: np.ndarray) -> np.ndarray:
     for at in range(0, len(data), SLICE):
         first = max(0, at - REACH)
         part = data[first : at + SLICE + REACH]
-        rare = rare_windows(part)
+        rare = rare_windows(entropies(part) if bits is None else bits)
         rare = rare[(rare + first >= at) & (rare + first < at + SLICE)]
         for some in range(0, len(rare), 4096):
             windows = np.lib.stride_tricks.sliding_window_view(part, WINDOW)[rare[some : some + 4096]]
@@ -79,11 +81,10 @@ def feature_hashes(data: np.ndarray) -> np.ndarray:
     return ordered[np.sort(np.unique(ordered, return_index=True)[1])]
 
 
-def rare_windows(part: np.ndarray) -> np.ndarray:
-    """Where the windows with enough votes begin."""
-    if len(part) < WINDOW:
+def rare_windows(bits: np.ndarray) -> np.ndarray:
+    """Where the windows with enough votes begin, from the entropies of all windows."""
+    if not len(bits):
         return np.zeros(0, np.int64)
-    bits = entropies(part)
     dull = bits < LEAST
     common = np.where(dull, 1 << 20, (1 << 19) - np.rint(np.abs(bits - COMMON) * 1000)).astype(np.int64)
     rarest = (common << 32) + np.arange(len(common))
@@ -111,9 +112,45 @@ def chosen_pieces(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return chosen, hashes[chosen]
 
 
+def filters_of_all(texts: list[str]) -> list[np.ndarray]:
+    """:func:`filters_of` each text.
+
+    Entropies of short texts are found over many joined texts at once, since a
+    window's entropy depends on its own bytes only.
+    """
+    out: list[np.ndarray] = []
+    joined: list[np.ndarray] = []
+    size = 0
+
+    def finish() -> None:
+        bits, at = entropies(np.concatenate(joined)), 0
+        for data in joined:
+            out.append(filters_of_bytes(data, bits[at : at + max(0, len(data) - WINDOW + 1)]))
+            at += len(data)
+        joined.clear()
+
+    for text in texts:
+        data = np.frombuffer(text.encode(), np.uint8)
+        if joined and size + len(data) > SLICE:
+            finish()
+            size = 0
+        if len(data) > SLICE:
+            out.append(filters_of_bytes(data))
+        else:
+            joined.append(data)
+            size += len(data)
+    if joined:
+        finish()
+    return out
+
+
 def filters_of(text: str) -> np.ndarray:
     """The chain of Bloom filters, one row of bytes each; no text: no filter."""
-    hashes = feature_hashes(np.frombuffer(text.encode(), np.uint8))
+    return filters_of_bytes(np.frombuffer(text.encode(), np.uint8))
+
+
+def filters_of_bytes(data: np.ndarray, bits: np.ndarray | None = None) -> np.ndarray:
+    hashes = feature_hashes(data, bits)
     bits = np.zeros((-(-len(hashes) // FILTER_FEATURES), FILTER_BITS), bool)
     hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     for number in range(HASHES):
@@ -148,8 +185,8 @@ def compare_texts(frame: DataFrame, others: tuple[str, ...], text: str = "text",
 
     Returns the columns ``keep``, ``fingerprint``, and for each other column
     ``<name>_fingerprint`` and ``<name>_likeness`` (0 to 1). NULL texts are
-    empty, and two empty texts are alike; repeated rows stay. A text that the
-    row before had as well is not read again.
+    empty, and two empty texts are alike; repeated rows stay. A text that
+    neighbouring rows have as well is read once.
     """
 
     def start():
@@ -157,20 +194,15 @@ def compare_texts(frame: DataFrame, others: tuple[str, ...], text: str = "text",
 
         def run(batch):
             nonlocal known
+            columns = [[value or "" for value in batch.column(name).to_pylist()] for name in (text, *others)]
+            fresh = list(dict.fromkeys(one for column in columns for one in column if one not in known))
+            known |= zip(fresh, filters_of_all(fresh))
             out = {name: batch.column(name).to_pylist() for name in keep}
-            out |= {name: [] for name in added}
-            for row in zip(*(batch.column(name) for name in (text, *others)), strict=True):
-                texts = [value.as_py() or "" for value in row]
-                seen = {}
-                for one in texts:
-                    if one not in seen:
-                        seen[one] = known[one] if one in known else filters_of(one)
-                known = seen
-                own = known[texts[0]]
-                out["fingerprint"].append(encoded(own))
-                for name, other in zip(others, texts[1:], strict=True):
-                    out[f"{name}_fingerprint"].append(encoded(known[other]))
-                    out[f"{name}_likeness"].append(likeness(own, known[other]))
+            out["fingerprint"] = [encoded(known[own]) for own in columns[0]]
+            for name, column in zip(others, columns[1:], strict=True):
+                out[f"{name}_fingerprint"] = [encoded(known[other]) for other in column]
+                out[f"{name}_likeness"] = [likeness(known[own], known[other]) for own, other in zip(columns[0], column)]
+            known = {column[-1]: known[column[-1]] for column in columns if column}
             return out
 
         return run
