@@ -21,16 +21,15 @@ cloudpickle.register_pickle_by_value(ledgerline)
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-#: Rows and bytes handed to Python at once. Texts may be megabytes long, so
-#: batches are far smaller than Spark's default of 10,000 rows and 64 MB.
-BATCH_ROWS, BATCH_BYTES = 256, 8 << 20
+#: Rows handed to Python at once. Texts may be megabytes long, so batches are
+#: far smaller than Spark's default of 10,000 rows.
+BATCH_ROWS = 256
 
 
 def session_of(frame: DataFrame) -> SparkSession:
     """The frame's session, with small Arrow batches and adaptive execution on."""
     spark = prepare(frame.sparkSession)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return spark
 
 

@@ -4,16 +4,20 @@ import gzip
 import hashlib
 import json
 import os
+import tracemalloc
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from ledgerline.operators import cards
 from ledgerline.plans import card_jobs
+from ledgerline.session import prepare
 from ledgerline.sources import card_files
 from ledgerline.streaming import jobs as streams
 
@@ -156,3 +160,33 @@ def test_landing_with_nothing_loaded(spark, scratch):
 def test_array_sink_without_documents(spark, scratch):
     card_files.write_json_arrays(spark.createDataFrame([], "raw string"), f"{scratch}/arrays")
     assert card_files.array_file_sizes(spark, f"{scratch}/arrays").collect() == []
+
+
+def test_a_split_file_takes_little_more_memory_than_its_text():
+    element = json.dumps({"card": {"number": "1"}, "items": list(range(1000, 1100))})
+    body = "[" + " ,\n".join([element] * 5000) + "]"
+    tracemalloc.start()
+    parts = card_files.split_array(body)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert parts == [element] * 5000
+    assert peak < 2 * len(body)
+
+
+@pytest.mark.parametrize("body", [None, "", "[", "[1", "[1,", "[1,]", "[,1]", "[1 2]", "[1]]", "[1] 2", "[NaN]", '{"a":[1]}', "1"])
+def test_what_is_not_one_array_does_not_split(body):
+    assert card_files.split_array(body) is None
+
+
+def test_arrays_split_into_their_texts():
+    assert card_files.split_array(" [ ] ") == []
+    assert card_files.split_array('\n[1.50 , "],[" ,{"a":1,"a": [2]},null]\t') == ["1.50", '"],["', '{"a":1,"a": [2]}', "null"]
+
+
+def test_large_bodies_reach_python_in_small_batches(spark):
+    @F.pandas_udf("long")
+    def together(bodies: pd.Series) -> pd.Series:
+        return pd.Series([int(bodies.str.len().sum())] * len(bodies))
+
+    bodies = prepare(spark).range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("body"))
+    assert bodies.select(together("body").alias("n")).agg(F.max("n")).first()[0] <= 10 << 20
